@@ -10,6 +10,8 @@ runs stay until an operator's retention policy prunes them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,20 +43,47 @@ def _commit(spark: SparkSession, root: str, rid: str) -> None:
     fs.create(jpath, False).close()
 
 
+def _write(df: DataFrame, path: str, fmt: str, options: dict[str, str] | None) -> None:
+    writer = df.write.format(fmt)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save(path)
+
+
 def publish(
     df: DataFrame,
     root: str,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    name: str | None = None,
 ) -> str:
-    """Write ``df`` as a new committed run of the dataset at ``root``; return its path."""
+    """Write ``df`` as a new committed run of the dataset at ``root``; return its path.
+
+    ``name`` fixes the run name (for example a zero-padded micro-batch number)
+    so that a replay of an already committed run writes nothing; a replay of a
+    run that failed before its commit writes a fresh folder. By default a fresh
+    sortable id is used.
+    """
     spark = df.sparkSession
+    if name is not None:
+        done = [r for r in committed_runs(spark, root) if r.split(".")[0] == name]
+        if done:
+            return f"{root.rstrip('/')}/run={done[-1]}"
+        rid = f"{name}.{uuid.uuid4().hex[:8]}"
+    else:
+        rid = run_id()
+    path = f"{root.rstrip('/')}/run={rid}"
+    _write(df, path, fmt, options)
+    _commit(spark, root, rid)
+    return path
+
+
+def publish_parts(spark: SparkSession, root: str, parts: dict[str, DataFrame]) -> str:
+    """Commit several Parquet tables as one run: all of them become visible or none."""
     rid = run_id()
     path = f"{root.rstrip('/')}/run={rid}"
-    writer = df.write.format(fmt)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.save(path)
+    for part, df in parts.items():
+        _write(df, f"{path}/{part}", "parquet", None)
     _commit(spark, root, rid)
     return path
 
