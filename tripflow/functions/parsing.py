@@ -45,7 +45,7 @@ def is_integer_text(c: Column, type_name: str = "bigint") -> Column:
 
 
 def _group(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i).cast("int")
+    return F.regexp_extract(c, pattern, i).try_cast("int")
 
 
 def _us_time(c: Column) -> Column:
