@@ -34,5 +34,8 @@ def assert_matches_sql(df, sql: str, table_dir: str) -> None:
     got = normalized(df.collect())
     want = normalized(duck(table_dir).execute(sql).fetchall())
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    missing = [r for r in want if r not in set(got)]
-    assert got == want, f"first differences: got {[r for r in got if r not in set(want)][:3]} want {missing[:3]}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        extra = [r for r in got if r not in want_set][:3]
+        missing = [r for r in want if r not in got_set][:3]
+        raise AssertionError(f"first differences: got {extra} want {missing}")
