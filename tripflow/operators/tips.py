@@ -7,7 +7,8 @@ within its vendor.
 
 Plan shape (all means skip NULL shares and count repeated rows):
 
-* the global mean is a one-row aggregate, cross-joined as a broadcast;
+* the global mean is a scalar subquery: aggregated once (partial per task, one
+  final merge) and inlined as a value, with no join;
 * vendor means are a grouped aggregate, staged to a file and joined back with a
   NULL-safe key, so the planner broadcasts them only when they are small;
 * "strictly longer, same day" never becomes an inequality self-join: shares are
@@ -91,7 +92,8 @@ def longer_peer_means(measures: DataFrame, same_date: bool = False) -> DataFrame
 
 
 def with_global_diff(measures: DataFrame) -> DataFrame:
-    return measures.crossJoin(F.broadcast(global_mean_share(measures)))
+    """Add ``_global_share``, the mean share of all trips, as a scalar subquery."""
+    return measures.withColumn("_global_share", global_mean_share(measures).scalar())
 
 
 def with_vendor_means(measures: DataFrame, means: DataFrame | None = None) -> DataFrame:
