@@ -11,6 +11,8 @@ and never in Python. Two families exist:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,33 +46,30 @@ def is_integer_text(c: Column, type_name: str = "bigint") -> Column:
     return F.coalesce(integer_or_null(c, type_name).isNotNull(), F.lit(False))
 
 
-def _group(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i).try_cast("int")
+def _parts(c: Column, separators: str) -> tuple[Column, Callable[[int], Column]]:
+    """Split time text at its separators; return the parts and an int getter.
+
+    One split replaces a regular-expression extraction per component. The
+    shape check (``rlike``) still decides validity, so the split only runs
+    on text already known to have the expected layout.
+    """
+    parts = F.split(c, separators, -1)
+    return parts, lambda i: F.get(parts, i).try_cast("int")
 
 
 def _us_time(c: Column) -> Column:
-    def part(i: int) -> Column:
-        return _group(c, US_TIME_TEXT, i)
-
-    hour12 = part(4)
-    is_pm = F.lower(F.regexp_extract(c, US_TIME_TEXT, 7)) == "pm"
+    parts, n = _parts(c, "[/: ]")
+    hour12 = n(3)
+    is_pm = F.lower(F.get(parts, 6)) == "pm"
     hour = (hour12 % 12) + F.when(is_pm, 12).otherwise(0)
-    valid = c.rlike(US_TIME_TEXT) & hour12.between(1, 12) & (part(6) < 60)
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, part(5), part(6)),
-    )
+    valid = (F.size(parts) == 7) & c.rlike(US_TIME_TEXT) & hour12.between(1, 12) & (n(5) < 60)
+    return F.when(valid, F.try_make_timestamp_ntz(n(2), n(0), n(1), hour, n(4), n(5)))
 
 
 def _iso_space_time(c: Column) -> Column:
-    def part(i: int) -> Column:
-        return _group(c, ISO_SPACE_TIME_TEXT, i)
-
-    valid = c.rlike(ISO_SPACE_TIME_TEXT) & (part(4) < 24) & (part(6) < 60)
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    parts, n = _parts(c, "[- :]")
+    valid = (F.size(parts) == 6) & c.rlike(ISO_SPACE_TIME_TEXT) & (n(3) < 24) & (n(5) < 60)
+    return F.when(valid, F.try_make_timestamp_ntz(n(0), n(1), n(2), n(3), n(4), n(5)))
 
 
 def us_timestamp(c: Column) -> Column:
@@ -104,13 +103,18 @@ def lenient_flag(c: Column) -> Column:
 
 # ----------------------------------------------------------------- strict
 
+def is_empty_field(c: Column) -> Column:
+    """True for an empty or missing field, which a strict load reads as NULL."""
+    return F.coalesce(c == F.lit(""), F.lit(True))
+
+
 def strict_value(c: Column, kind: str, type_name: str | None = None) -> tuple[Column, Column]:
     """Parse one strict field; return ``(value, bad)``.
 
     An empty field is NULL and not bad. ``kind`` is one of ``int``, ``double``,
     ``decimal``, ``timestamp`` or ``char`` (one character).
     """
-    empty = F.coalesce(c == F.lit(""), F.lit(True))
+    empty = is_empty_field(c)
     if kind == "int":
         value = integer_or_null(c, "int")
     elif kind == "double":
