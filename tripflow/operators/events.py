@@ -62,16 +62,24 @@ def _event_struct(trips: DataFrame, kind: str, time_col: str, carried: list[str]
 
 
 def trip_events(trips: DataFrame, start_columns: list[str] | None = None,
-                end_columns: list[str] | None = None) -> DataFrame:
+                end_columns: list[str] | None = None, only_when: Column | None = None) -> DataFrame:
     """Two rows per trip: ``trip_id, event_type, event_time`` and the trip columns,
     NULL where the event does not carry them. Trip columns absent from the input
-    are left out."""
+    are left out.
+
+    ``only_when`` keeps just the trips for which it is true. It is applied inside
+    the generator rather than as a filter: when the trip columns are costly
+    expressions (parsed text), a filter would be pushed below them and repeat
+    that work, while the generator reads them once from the projection below.
+    """
     starts = start_columns or START_COLUMNS
     ends = end_columns or END_COLUMNS
     pair = F.array(
         _event_struct(trips, "start", PICKUP, starts),
         _event_struct(trips, "end", DROPOFF, ends),
     )
+    if only_when is not None:
+        pair = F.when(only_when, pair)  # a NULL array generates no rows
     out = trips.select(F.inline(pair))
     return out.select(*[c for c in EVENT_COLUMNS if c in out.columns])
 

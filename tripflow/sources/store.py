@@ -43,10 +43,13 @@ def _commit(spark: SparkSession, root: str, rid: str) -> None:
     fs.create(jpath, False).close()
 
 
-def _write(df: DataFrame, path: str, fmt: str, options: dict[str, str] | None) -> None:
+def _write(df: DataFrame, path: str, fmt: str, options: dict[str, str] | None,
+           partition_by: list[str] | None = None) -> None:
     writer = df.write.format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
@@ -56,9 +59,13 @@ def publish(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     name: str | None = None,
+    partition_by: list[str] | None = None,
 ) -> str:
     """Write ``df`` as a new committed run of the dataset at ``root``; return its path.
 
+    ``partition_by`` splits the run into ``column=value`` folders in the same
+    single write, so one pass over ``df`` can fill several outputs.
+
     ``name`` fixes the run name (for example a zero-padded micro-batch number)
     so that a replay of an already committed run writes nothing; a replay of a
     run that failed before its commit writes a fresh folder. By default a fresh
@@ -73,7 +80,7 @@ def publish(
     else:
         rid = run_id()
     path = f"{root.rstrip('/')}/run={rid}"
-    _write(df, path, fmt, options)
+    _write(df, path, fmt, options, partition_by)
     _commit(spark, root, rid)
     return path
 
