@@ -43,6 +43,17 @@ def parse_records(records: DataFrame) -> DataFrame:
     return records.withColumn("_j", j).withColumn("reject_reason", _reason(F.col("_j")))
 
 
+def _rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows where ``condition`` holds.
+
+    Written as a generator over a one-element array instead of a filter: a
+    filter on ``reject_reason`` would be pushed below the projection that
+    parses the JSON and repeat ``from_json`` inside the predicate, while the
+    generator reads the parsed column once.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def decoded_events(parsed: DataFrame) -> DataFrame:
     """Typed events of the decodable records.
 
@@ -54,21 +65,27 @@ def decoded_events(parsed: DataFrame) -> DataFrame:
     j = F.col("_j")
     is_start = j[PICKUP].isNotNull()
     fields = [j[f.name].alias(f.name) for f in EVENT_JSON_SCHEMA.fields if f.name not in ("trip_id", PICKUP, DROPOFF)]
-    return parsed.where(F.col("reject_reason").isNull()).select(
-        "partition",
-        "offset",
-        "timestamp",
-        j["trip_id"].alias("trip_id"),
-        F.when(is_start, "start").otherwise("end").alias("event_type"),
-        F.when(is_start, j[PICKUP]).otherwise(j[DROPOFF]).try_cast("timestamp_ntz").alias("event_time"),
-        *fields,
+    return _rows_where(
+        parsed,
+        F.col("reject_reason").isNull(),
+        [
+            F.col("partition").alias("partition"),
+            F.col("offset").alias("offset"),
+            F.col("timestamp").alias("timestamp"),
+            j["trip_id"].alias("trip_id"),
+            F.when(is_start, "start").otherwise("end").alias("event_type"),
+            F.when(is_start, j[PICKUP]).otherwise(j[DROPOFF]).try_cast("timestamp_ntz").alias("event_time"),
+            *fields,
+        ],
     )
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """Records that are not valid event JSON, with partition, offset and reason."""
-    return parsed.where(F.col("reject_reason").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "reject_reason"
+    return _rows_where(
+        parsed,
+        F.col("reject_reason").isNotNull(),
+        [F.col(c).alias(c) for c in ("topic", "partition", "offset", "timestamp", "key", "value", "reject_reason")],
     )
 
 
