@@ -102,8 +102,8 @@ def with_vendor_means(measures: DataFrame, means: DataFrame | None = None) -> Da
     return measures.join(m, measures["VendorID"].eqNullSafe(m["_vendor_key"]), "left").drop("_vendor_key")
 
 
-def with_peer_means(measures: DataFrame, same_date: bool = False) -> DataFrame:
-    peers = longer_peer_means(measures, same_date)
+def with_peer_means(measures: DataFrame, same_date: bool = False, peers: DataFrame | None = None) -> DataFrame:
+    peers = peers if peers is not None else longer_peer_means(measures, same_date)
     keyed = measures.withColumn("_peer_day", _day_key(same_date))
     return keyed.join(peers, ["_peer_day", "trip_distance"], "left").drop("_peer_day")
 
@@ -114,11 +114,15 @@ def speed_flag_column():
     return F.when((F.col(SPEED) - vendor_speed) > 0, 1).otherwise(0).cast("int")
 
 
-def with_speed_rank(measures: DataFrame) -> DataFrame:
+def with_speed_rank(measures: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Add ``speed_rank``: 1 + rows of the same vendor with a strictly higher
-    speed; NULL speeds share the rank after the vendor's last non-NULL speed."""
+    speed; NULL speeds share the rank after the vendor's last non-NULL speed.
+
+    ``source`` holds the same trips without the columns joined on since
+    (defaults to ``measures``), so the ranking reads only what it needs.
+    """
     speeds = (
-        measures.where(F.col(SPEED).isNotNull())
+        (source if source is not None else measures).where(F.col(SPEED).isNotNull())
         .groupBy("VendorID", SPEED)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -197,8 +201,9 @@ def speed_rank_report(trips: DataFrame) -> DataFrame:
 def trip_report(trips: DataFrame) -> DataFrame:
     """Share, its differences from the global, vendor and longer-same-day means,
     and the 0/1 speed flag, one row per trip."""
-    m = with_trip_measures(trips)
-    m = with_peer_means(with_vendor_means(with_global_diff(m)), same_date=False)
+    base = with_trip_measures(trips)
+    m = with_vendor_means(with_global_diff(base), vendor_means(base))
+    m = with_peer_means(m, same_date=False, peers=longer_peer_means(base, same_date=False))
     return one_row_per_trip(
         m.select(
             "trip_id",
@@ -212,10 +217,15 @@ def trip_report(trips: DataFrame) -> DataFrame:
 
 
 def trip_report_stated(trips: DataFrame) -> DataFrame:
-    """As ``trip_report`` with same-date peers and a true speed rank."""
-    m = with_trip_measures(trips)
-    m = with_peer_means(with_vendor_means(with_global_diff(m)), same_date=True)
-    m = with_speed_rank(m)
+    """As ``trip_report`` with same-date peers and a true speed rank.
+
+    Every aggregate (global, vendor and peer means, the rank) reads the plain
+    per-trip measures; the joins only attach their results.
+    """
+    base = with_trip_measures(trips)
+    m = with_vendor_means(with_global_diff(base), vendor_means(base))
+    m = with_peer_means(m, same_date=True, peers=longer_peer_means(base, same_date=True))
+    m = with_speed_rank(m, source=base)
     return one_row_per_trip(
         m.select(
             "trip_id",
