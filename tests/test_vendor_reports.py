@@ -10,6 +10,7 @@ from trips_fixture import trips_frame
 
 from tripflow.operators import vendors
 from tripflow.plans import trip_reports
+from tripflow.sources.tables import read_table
 
 
 def _by_vendor(df):
@@ -52,3 +53,20 @@ def test_matches_sql(spark, data_dir, name, folder):
     table_dir = os.path.join(data_dir, folder)
     df = getattr(trip_reports, name)(spark, table_dir)
     assert_matches_sql(df, getattr(trip_reports, f"{name.upper()}_SQL"), table_dir)
+
+
+def test_hourly_profile_adds_up_to_daytime_trips(spark, small_dir):
+    trips = read_table(spark, small_dir, "taxi_trips")
+    profile = vendors.hourly_profile(trips)
+    day = {r.VendorID: r.t for r in profile.where("pickup_hour BETWEEN 6 AND 17")
+           .groupBy("VendorID").agg({"trips": "sum"}).withColumnRenamed("sum(trips)", "t").collect()}
+    daytime = {r.VendorID: r.daytime_trips for r in vendors.by_vendor(trips, vendors.daytime_trips()).collect()}
+    assert {k: v for k, v in daytime.items() if v} == day
+    assert profile.agg({"trips": "sum"}).first()[0] == trips.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hourly_profile_matches_sql(spark, data_dir, folder):
+    table_dir = os.path.join(data_dir, folder)
+    df = trip_reports.vendor_hourly_profile(spark, table_dir)
+    assert_matches_sql(df, trip_reports.VENDOR_HOURLY_PROFILE_SQL, table_dir)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.trip_math import tip_share
 from tripflow.schemas import DROPOFF, PICKUP
 
 
@@ -81,3 +82,19 @@ def vendor_report_stated(trips: DataFrame) -> DataFrame:
         new_year_spanning_trips(),
         max_cost_per_passenger(),
     )
+
+
+def hourly_profile(trips: DataFrame) -> DataFrame:
+    """Per vendor and pickup hour of day (0-23, NULL without a pickup time):
+    ``trips``, ``avg_fare`` and ``avg_tip_share``.
+
+    Rows count as stored, like the other vendor reports, so hours 6 to 17 add
+    up to ``daytime_trips``. The tip share is tip / total per trip, skipped
+    where the total is 0 or missing. The grouping key has at most 24 values
+    per vendor, so partial aggregation leaves a few hundred rows per task.
+    """
+    return trips.groupBy("VendorID", F.hour(PICKUP).alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg(tip_share()).cast("double").alias("avg_tip_share"),
+    )

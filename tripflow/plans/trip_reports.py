@@ -87,6 +87,20 @@ VENDOR_NEW_YEAR_SPANNING_SQL = _vendor_sql("new_year_in_trip")
 VENDOR_MAX_COST_PER_PASSENGER_SQL = _vendor_sql("max_cost_per_passenger")
 
 
+def vendor_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips, mean fare and mean tip share per vendor and pickup hour of day."""
+    return vendors.hourly_profile(_trips(spark, base_dir))
+
+
+VENDOR_HOURLY_PROFILE_SQL = """SELECT VendorID,
+       hour(tpep_pickup_datetime) AS pickup_hour,
+       count(*) AS trips,
+       avg(fare_amount) AS avg_fare,
+       avg(CAST(tip_amount AS DOUBLE) / CAST(NULLIF(total_amount, 0) AS DOUBLE)) AS avg_tip_share
+FROM taxi_trips
+GROUP BY VendorID, hour(tpep_pickup_datetime)"""
+
+
 # -------------------------------------------------------------- per trip
 
 def tip_share(spark: SparkSession, base_dir: str) -> DataFrame:
