@@ -54,6 +54,18 @@ def test_counts_and_popular_destination(spark):
     assert {r.PULocationID: r.active_trips for r in events.active_by_zone_at(trips, t).collect()} == {10: 1}
 
 
+def test_zone_durations_count_each_kept_trip_once(spark):
+    trips = trips_frame(spark, repeat_first=2)
+    kept = {r.trip_id: r for r in events.distinct_trips(events.keep_trips(trips)).collect()}
+    got = {r.PULocationID: r for r in events.zone_durations(trips).collect()}
+    assert sum(r.trips for r in got.values()) == len(kept)
+    for zone, row in got.items():
+        secs = [(t.tpep_dropoff_datetime - t.tpep_pickup_datetime).total_seconds()
+                for t in kept.values() if t.PULocationID == zone]
+        assert row.trips == len(secs) and row.max_duration_seconds == max(secs)
+        assert abs(row.avg_duration_seconds - sum(secs) / len(secs)) < 1e-9
+
+
 def test_page_positions_follow_order(spark, small_dir):
     page = event_jobs.events_page(spark, small_dir).orderBy("position").collect()
     assert [r.position for r in page] == list(range(1, 33))
@@ -86,7 +98,8 @@ def test_publish_sends_each_event_once(spark, tmp_path):
 @pytest.mark.parametrize(
     "name",
     ["trip_events_build", "short_trip_audit", "events_page", "active_trips_at_instant",
-     "active_by_location_at_instant", "zone_route_counts", "zone_popular_destination", "trips_deduplicate"],
+     "active_by_location_at_instant", "zone_route_counts", "zone_popular_destination", "trips_deduplicate",
+     "zone_trip_durations"],
 )
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, data_dir, name, folder):

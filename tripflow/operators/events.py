@@ -137,6 +137,23 @@ def route_counts(trips: DataFrame) -> DataFrame:
     return routes.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def zone_durations(trips: DataFrame) -> DataFrame:
+    """Per pickup zone: the kept trips (over a minute, one per trip_id), their
+    mean and their longest duration in seconds.
+
+    Copies of a trip are dropped by a shuffle on trip_id before the zone
+    grouping; the zone aggregate is then combined per task, so a zone holding a
+    large share of all pickups still sends one partial row per task.
+    """
+    kept = distinct_trips(keep_trips(trips).select("trip_id", "PULocationID", PICKUP, DROPOFF))
+    seconds = duration_seconds()
+    return kept.groupBy("PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(seconds).cast("double").alias("avg_duration_seconds"),
+        F.max(seconds).cast("double").alias("max_duration_seconds"),
+    )
+
+
 def popular_destinations(routes: DataFrame) -> DataFrame:
     """Per origin, the destination with most trips; ties go to the lowest zone.
 

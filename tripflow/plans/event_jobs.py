@@ -81,6 +81,11 @@ def zone_popular_destination(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.popular_destinations(events.route_counts(_trips(spark, base_dir)))
 
 
+def zone_trip_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept trips per pickup zone with their mean and longest duration."""
+    return events.zone_durations(_trips(spark, base_dir))
+
+
 def trips_deduplicate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the trips table with one row per trip_id; return the stored rows."""
     path = store.publish(events.distinct_trips(_trips(spark, base_dir)), store.default_root(spark, "trips"))
@@ -152,3 +157,10 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY PULocationID ORDER BY trips
 SELECT PULocationID, DOLocationID, trips FROM ranked WHERE rn = 1"""
 
 TRIPS_DEDUPLICATE_SQL = """SELECT DISTINCT * FROM taxi_trips"""
+
+ZONE_TRIP_DURATIONS_SQL = f"""WITH {_KEPT_SQL}
+SELECT PULocationID,
+       CAST(count(*) AS BIGINT) AS trips,
+       avg(date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 1e6) AS avg_duration_seconds,
+       max(date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 1e6) AS max_duration_seconds
+FROM kept GROUP BY PULocationID"""
