@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import packing, quality, sharding, topk_search
+from tripflow.llm import packing, quality, repeated_bytes, sharding, topk_search
 from tripflow.sources.tables import read_table
 
 
@@ -45,3 +45,9 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's shard; the texts of a shard hold at most 64 MB."""
     return sharding.shard_documents(read_table(spark, base_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document once all strings of 400 bytes that repeat are cut out."""
+    docs = read_table(spark, base_dir, "documents")
+    return repeated_bytes.digest_kept(repeated_bytes.remove_repeats(docs, length=400))

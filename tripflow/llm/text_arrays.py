@@ -148,3 +148,33 @@ def shingle_sets(column: pa.Array, size: int = 5) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     codes, first = shingles(words(*utf8(column)), size)
     return [np.unique(codes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+
+
+def window_minima(codes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions that hold the smallest code of some window of ``width`` codes in their text.
+
+    ``first`` says where each text's codes begin. Returns the positions and the first and
+    last start of the windows that each is the minimum of. Which position wins depends on
+    the codes in the window alone, so equal text passages choose equal positions.
+    """
+    none = np.zeros(0, np.int64)
+    if len(codes) < width:
+        return none, none, none
+    bits = np.uint64(max(1, int(len(codes)).bit_length()))
+    packed = (codes >> bits) << bits | np.arange(len(codes), dtype=np.uint64)
+    rows = -(-len(codes) // width)
+    grid = np.full(rows * width, np.iinfo(np.uint64).max, np.uint64)
+    grid[: len(codes)] = packed
+    grid = grid.reshape(rows, width)
+    after = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
+    before = np.minimum.accumulate(grid, axis=1).ravel()
+    starts = len(codes) - width + 1
+    low = np.minimum(after[:starts], before[width - 1 : width - 1 + starts]) & ((np.uint64(1) << bits) - np.uint64(1))
+    inside = np.ones(starts, bool)
+    for edge in first[1:-1]:
+        inside[max(0, edge - width + 1) : edge] = False
+    start = np.flatnonzero(inside)
+    low = low[start].astype(np.int64)
+    new = np.flatnonzero(np.concatenate([[True], (low[1:] != low[:-1]) | (start[1:] != start[:-1] + 1)])) if len(low) else none
+    last = np.concatenate([new[1:], [len(low)]])[: len(new)] - 1
+    return low[new], start[new], start[last]
