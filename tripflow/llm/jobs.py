@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import packing, quality, repeated_bytes, sharding, topk_search
+from tripflow.llm import ngram_join, packing, quality, repeated_bytes, sharding, topk_search
 from tripflow.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document once all strings of 400 bytes that repeat are cut out."""
     docs = read_table(spark, base_dir, "documents")
     return repeated_bytes.digest_kept(repeated_bytes.remove_repeats(docs, length=400))
+
+
+def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose 5-word shingles are 75 % alike, directly or through others."""
+    return ngram_join.similar_groups(read_table(spark, base_dir, "documents"), percent=75)
