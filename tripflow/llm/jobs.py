@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import ngram_join, packing, quality, repeated_bytes, sharding, topk_search
+from tripflow.llm import decontamination, ngram_join, packing, quality, repeated_bytes, sharding, topk_search
 from tripflow.sources.tables import read_table
 
 
@@ -56,3 +56,10 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose 5-word shingles are 75 % alike, directly or through others."""
     return ngram_join.similar_groups(read_table(spark, base_dir, "documents"), percent=75)
+
+
+def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with each ``benchmark`` item that it contains: ``doc_id, item_id, score``."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    marked = decontamination.mark_leaks(docs, read_table(spark, base_dir, "benchmark"))
+    return marked.select("doc_id", F.inline("leaks"))
