@@ -22,7 +22,8 @@ from tripflow.llm.text_arrays import runs, utf8, words
 
 ITEMS_AT_ONCE = 20_000
 """A larger benchmark is searched in several indexes of this many items, one after the other."""
-BLOCK = 32
+BLOCK = 2
+"""Items per block: small blocks bound tightly, as few items share more than common words."""
 LEAST_WORDS = 5
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

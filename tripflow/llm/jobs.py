@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import decontamination, ngram_join, packing, quality, repeated_bytes, sharding, topk_search
+from tripflow.llm import (
+    decontamination,
+    line_dedup,
+    ngram_join,
+    packing,
+    quality,
+    repeated_bytes,
+    sharding,
+    topk_search,
+)
 from tripflow.sources.tables import read_table
 
 
@@ -63,3 +72,9 @@ def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     marked = decontamination.mark_leaks(docs, read_table(spark, base_dir, "benchmark"))
     return marked.select("doc_id", F.inline("leaks"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, without the lines that an earlier document or line has up to two edits."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, edits=2)
