@@ -10,6 +10,7 @@ from tripflow.llm import (
     line_dedup,
     ngram_join,
     packing,
+    paragraph_dedup,
     quality,
     repeated_bytes,
     sharding,
@@ -78,3 +79,8 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
     """All documents, without the lines that an earlier document or line has up to two edits."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs, edits=2)
+
+
+def documents_sharing_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that share a passage of 50 words with another, and what each repeats."""
+    return paragraph_dedup.shared_passages(read_table(spark, base_dir, "documents"), length=50)

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.session import stage_table
+
 FILTER_BITS = 1 << 23
 """Size of the bit table, 1 MB; when a longer key list fills it, more rows pass, none is lost."""
 
@@ -30,3 +32,14 @@ def maybe_in(wanted: DataFrame, key: str) -> Column:
         return pd.Series((table[at // 64] >> (at % 64) & 1).astype(bool))
 
     return present(bit)
+
+
+def without(rows: DataFrame, removed: DataFrame, key: str) -> DataFrame:
+    """``rows`` less those whose ``key`` (bigint) is in ``removed``.
+
+    Only rows that may have to go are shuffled; rows without a key stay.
+    """
+    removed = stage_table(removed.select(key).distinct(), "removed-keys")
+    marked = rows.withColumn("__maybe", maybe_in(removed, key))
+    doubtful = marked.where("__maybe").join(removed, key, "left_anti")
+    return doubtful.unionByName(marked.where("NOT __maybe")).select(*rows.columns)
