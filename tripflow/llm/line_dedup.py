@@ -3,7 +3,8 @@
 A line cut into ``edits + 1`` segments keeps at least one of them unchanged under ``edits``
 single-character changes. So each line is indexed by its segments, and looked up with its
 own substrings of the right length near the right place, for every length that a partner
-may have. Lines that meet at a segment are compared by edit distance within a band.
+may have. Lines that meet at a segment and have about the same letters are compared by edit distance
+within a band.
 
 Everything here is DataFrame functions. Only hashes of segments are shuffled; the text of a
 line moves again only if it met another.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tripflow.session import stage_table
 
 FILTER_BITS = 1 << 20
+LETTERS = " aehinorst"
 
 
 def _maybe_in(wanted: DataFrame, key: str) -> Column:
@@ -52,6 +54,20 @@ def segment_keys(edits: int) -> Column:
     return F.array(*keys)
 
 
+def letter_counts(line: str) -> Column:
+    """How often each of ``LETTERS`` occurs; one edit adds at most one and takes at most one."""
+    return F.array(*(F.char_length(line) - F.char_length(F.replace(F.col(line), F.lit(c), F.lit(""))) for c in LETTERS))
+
+
+def letters_within(a: str, b: str, edits: int) -> Column:
+    """False if the letter counts alone show that two lines are more than ``edits`` apart."""
+
+    def more(x: str, y: str) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda i, j: F.greatest(i - j, F.lit(0))), F.lit(0), lambda s, i: s + i)
+
+    return (more(a, b) <= edits) & (more(b, a) <= edits)
+
+
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs ``a, b`` (a < b) of codes of different lines within ``edits`` of each other.
 
@@ -61,12 +77,15 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     keyed = lines.select("code", F.explode(segment_keys(edits)).alias("key"))
     keyed = keyed.select("*", F.min("code").over(at_key).alias("low"), F.max("code").over(at_key).alias("high"))
     met = stage_table(keyed.where("low < high").select("key", "code").distinct(), "shared-segments")
-    pairs = met.withColumnRenamed("code", "a").join(met.withColumnRenamed("code", "b"), "key").where("a < b")
-    pairs = stage_table(pairs.select("a", "b").distinct(), "line-pairs")
-
-    wanted = stage_table(pairs.select(F.col("a").alias("code")).union(pairs.select("b")).distinct(), "paired-codes")
+    wanted = stage_table(met.select("code").distinct(), "wanted-lines")
     texts = lines.where(_maybe_in(wanted, "code")).join(wanted, "code").select("code", "line").dropDuplicates(["code"])
-    texts = stage_table(texts, "paired-lines")
+    texts = stage_table(texts.withColumn("letters", letter_counts("line")), "paired-lines")
+
+    met = met.join(texts.select("code", "letters"), "code")
+    a, b = (met.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("code", "letters"))) for side in ("a", "b"))
+    near = (F.col("code_a") < F.col("code_b")) & letters_within("letters_a", "letters_b", edits)
+    pairs = a.join(b, (a["key"] == b["key"]) & near).select(F.col("code_a").alias("a"), F.col("code_b").alias("b"))
+    pairs = stage_table(pairs.distinct(), "line-pairs")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("code").alias(side), F.col("line").alias(f"line_{side}")), side)
     return pairs.where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
