@@ -246,7 +246,11 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared = leading.select("*", F.min("code").over(at_shingle).alias("low"), F.max("code").over(at_shingle).alias("high"))
     shared = stage_table(shared.where("low < high").dropDuplicates(["shingle", "code"]), "shared-shingles")
 
-    copies = shared.where("code != low").groupBy(F.col("code").alias("a"), F.col("low").alias("b"))
+    # The most typical set at a shingle, the one most of whose shingles are shared, leads the rest.
+    typical = shared.groupBy("code").agg((F.count("*") / F.min("n")).alias("typical"))
+    leader = F.max(F.struct("typical", "code")).over(at_shingle)
+    led = shared.join(typical, "code").select("code", "n", leader.getField("code").alias("leader")).where("code != leader")
+    copies = led.groupBy(F.col("code").alias("a"), F.col("leader").alias("b"))
     copies = copies.agg(F.count("*").alias("met"), F.min("n").alias("n")).where("8 * met >= n")
     links = confirmed(copies, sets, texts, percent)
 
