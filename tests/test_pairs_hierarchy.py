@@ -113,3 +113,9 @@ def test_matches_sql(spark, data_dir, module, name, folder):
 def test_depth_rows_are_ordered(spark, small_dir):
     ids = [r.emp_id for r in staff_jobs.hierarchy_depth(spark, small_dir).collect()]
     assert ids == sorted(ids)
+
+
+def test_gcd_keeps_the_other_side_of_a_null_or_zero(spark):
+    rows = [(-5, None), (None, -7), (-2147483648, 0), (0, -4), (0, 0), (None, None), (-12, 18)]
+    got = {(r.a, r.b): r.gcd for r in pairs.pairwise_gcd(spark.createDataFrame(rows, "a INT, b INT")).collect()}
+    assert list(map(got.get, rows)) == [-5, -7, -2147483648, -4, 0, None, 6]

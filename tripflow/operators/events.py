@@ -170,10 +170,12 @@ def popular_destinations(routes: DataFrame) -> DataFrame:
 
 
 def iso_text(c: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS``, plus ``.ffffff`` only when the microseconds are not 0."""
-    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(c, "SSSSSS")
-    return F.when(micros == "000000", whole).otherwise(F.concat(whole, F.lit("."), micros))
+    """``YYYY-MM-DDTHH:MM:SS``, plus ``.ffffff`` only when the microseconds are not 0.
+
+    The wall-clock time is written as stored, whatever the session's time zone.
+    """
+    text = F.replace(c.cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(F.char_length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
 
 def event_messages(events: DataFrame) -> DataFrame:

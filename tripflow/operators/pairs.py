@@ -19,8 +19,8 @@ INT_EUCLID_STEPS = 48
 def gcd(a: Column, b: Column, steps: int = INT_EUCLID_STEPS) -> Column:
     """Greatest common divisor as BIGINT.
 
-    A zero side gives the other side, so (0, 0) is 0; a NULL side gives the
-    other side, so (NULL, NULL) is NULL. Signs are ignored.
+    A zero or NULL side gives the other side as it is, so (0, 0) is 0 and
+    (NULL, NULL) is NULL. Otherwise signs are ignored.
     """
     p0 = F.abs(a.cast("bigint"))
     q0 = F.abs(b.cast("bigint"))
@@ -33,7 +33,8 @@ def gcd(a: Column, b: Column, steps: int = INT_EUCLID_STEPS) -> Column:
     folded = F.aggregate(
         F.sequence(F.lit(1), F.lit(steps)), F.struct(p0.alias("p"), q0.alias("q")), step
     )
-    return F.when(a.isNull(), q0).when(b.isNull(), p0).otherwise(folded["p"])
+    only_b, only_a = a.isNull() | (b.isNotNull() & (a == 0)), b.isNull() | (b == 0)
+    return F.when(only_b, b.cast("bigint")).when(only_a, a.cast("bigint")).otherwise(folded["p"])
 
 
 def distinct_pairs(nums: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tripflow.operators import events as trip_events
 from tripflow.operators import trip_feed
 from tripflow.session import run_id, work_root
 from tripflow.sources import store, topic
-from tripflow.sources.tables import read_table, table_path
+from tripflow.sources.tables import read_table, stream_path
 from tripflow.streaming import live_counts
 
 LOOKUP_ORIGIN = 161
@@ -110,9 +110,7 @@ def live_active_trips_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return the published counters (family, zones, value)."""
     rid = run_id()
     root = work_root(spark)
-    source = topic.record_files_stream(
-        spark, base_dir, file_glob=table_path("", "trip_messages").lstrip("/")
-    )
+    source = topic.record_files_stream(spark, stream_path(base_dir, "trip_messages"))
     return live_counts.run_until_caught_up(
         source,
         state_root=f"{root}/streams/live-counts-{rid}",

@@ -15,7 +15,7 @@ from tripflow.schemas import LEDGER_SCHEMA
 from tripflow.session import run_id, work_root
 from tripflow.sources import store
 from tripflow.sources.ledger import key_value_pairs
-from tripflow.sources.tables import read_table, table_path
+from tripflow.sources.tables import read_table, stream_path
 from tripflow.streaming.ledger_sums import start_ledger_sums
 
 KEY_FIELD = 3
@@ -143,10 +143,9 @@ def group_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_root(spark)
     return ledger_sums_stream(
         spark,
-        base_dir,
+        stream_path(base_dir, "grouping_lines"),
         f"{root}/streams/ledger-sums-{rid}",
         f"{store.default_root(spark, 'ledger-sums-live')}/{rid}",
-        file_glob=table_path("", "grouping_lines").lstrip("/"),
     )
 
 
