@@ -35,6 +35,21 @@ CELL_ROWS = 20_000
 """Documents at one shingle beyond this number are compared in several tasks."""
 
 
+def unread(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles of a set of ``n`` are not among its leading ones."""
+    return np.maximum(0, -(-percent * n // 100) - SHARED)
+
+
+def needed(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """How many leading shingles similar sets of ``n`` and ``m`` share at least.
+
+    Leading shingles are the first of one order over all shingles. So whatever two sets share
+    besides lies behind the leading shingles of the set whose leading part ends first.
+    """
+    overlap = -(-percent * (n + m) // (100 + percent))
+    return overlap - np.maximum(unread(n, percent), unread(m, percent))
+
+
 def set_code(shingles: np.ndarray) -> int:
     """A hash of a whole shingle set."""
     return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))]))[0].view(np.int64))
@@ -99,7 +114,7 @@ def leading_shingles(docs: DataFrame, tally: np.ndarray, percent: int) -> DataFr
                 for s in shingle_sets(run["text"]):
                     code = set_code(s)
                     if len(s) and code not in seen:
-                        many = min(len(s), len(s) - -(-percent * len(s) // 100) + SHARED)
+                        many = len(s) - int(unread(np.int64(len(s)), percent))
                         keys.append(s[np.lexsort((s, order[s % np.uint64(TALLY_SIZE)]))[:many]])
                         codes.append(np.full(many, code))
                         sizes.append(np.full(many, len(s)))
@@ -157,6 +172,8 @@ class CountTree:
 def reachable_pairs(points: DataFrame, percent: int) -> DataFrame:
     """``a, b``: codes of sets that meet at a shingle and pass the count bound, once per shingle.
 
+    ``least`` is the number of shingles at which they must meet to be similar.
+
     ``points`` is sorted by ``shingle, cell``. In a cell of two blocks (``mixed``) only the
     pairs between the blocks count, as each block has a cell of its own.
     """
@@ -181,13 +198,15 @@ def reachable_pairs(points: DataFrame, percent: int) -> DataFrame:
         code, block = rows["code"].to_numpy(), rows["block"].to_numpy()
         mixed = rows["mixed"].to_numpy(zero_copy_only=False)
         counts = rows["counts"].flatten().to_numpy().reshape(-1, GROUPS)
-        tree = CountTree(group[order], rows["n"].to_numpy(), counts, rows["label"].to_numpy())
+        n = rows["n"].to_numpy()
+        tree = CountTree(group[order], n, counts, rows["label"].to_numpy())
         for i, j in tree.pairs(percent):
             own = ~mixed[i] | (block[i] != block[j])
-            a, b = code[i[own]], code[j[own]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            i, j = i[own], j[own]
+            columns = [np.minimum(code[i], code[j]), np.maximum(code[i], code[j]), needed(n[i], n[j], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "least"])
 
-    return points.mapInArrow(found, "a long, b long")
+    return points.mapInArrow(found, "a long, b long, least long")
 
 
 def meeting_points(shared: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
@@ -255,7 +274,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = confirmed(copies, sets, texts, percent)
 
     pairs = reachable_pairs(meeting_points(shared, sets, components(links)), percent)
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("met")).where(F.col("met") >= SHARED)
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("met"), F.min("least").alias("least")).where("met >= least")
     links = links.unionByName(confirmed(pairs, sets, texts, percent))
 
     groups = components(links).withColumnRenamed("node", "code")
