@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tripflow.session import stage_table
 
 FILTER_BITS = 1 << 20
-LETTERS = " aehinorst"
+LETTERS = " abcdefghiklmnoprstuvw"
+LEADERS = 4
+"""Earliest lines at each segment that all others there are compared with first."""
 
 
 def _maybe_in(wanted: DataFrame, key: str) -> Column:
@@ -68,27 +70,43 @@ def letters_within(a: str, b: str, edits: int) -> Column:
     return (more(a, b) <= edits) & (more(b, a) <= edits)
 
 
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a, b`` (a < b) of codes of different lines within ``edits`` of each other.
+def within_edits(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """``code`` of every line whose ``other`` line is within ``edits``."""
+    pairs = stage_table(pairs.select("code", "other").distinct(), "line-pairs")
+    pairs = pairs.join(texts.select("code", "line"), "code")
+    pairs = pairs.join(texts.select(F.col("code").alias("other"), F.col("line").alias("other_line")), "other")
+    return pairs.where(F.levenshtein("line", "other_line", edits) >= 0).select("code").distinct()
 
-    ``lines`` has ``code`` and ``line``; repeated lines are compared once.
+
+def lines_seen_before(lines: DataFrame, edits: int) -> DataFrame:
+    """``code`` of every line that has a different line within ``edits`` at an earlier place.
+
+    ``lines`` has ``code``, ``line`` and its place ``at``; repeated lines are compared once.
+    One earlier line is enough. So a line is first compared with a few of the earliest lines
+    at each of its segments, which settles most members of a large group of near copies. Only
+    the lines that this leaves open are compared with all earlier lines at their segments.
     """
     at_key = Window.partitionBy("key")
     keyed = lines.select("code", F.explode(segment_keys(edits)).alias("key"))
     keyed = keyed.select("*", F.min("code").over(at_key).alias("low"), F.max("code").over(at_key).alias("high"))
     met = stage_table(keyed.where("low < high").select("key", "code").distinct(), "shared-segments")
     wanted = stage_table(met.select("code").distinct(), "wanted-lines")
-    texts = lines.where(_maybe_in(wanted, "code")).join(wanted, "code").select("code", "line").dropDuplicates(["code"])
+    texts = lines.where(_maybe_in(wanted, "code")).join(wanted, "code")
+    texts = texts.groupBy("code").agg(F.min("at").alias("first"), F.any_value("line").alias("line"))
     texts = stage_table(texts.withColumn("letters", letter_counts("line")), "paired-lines")
 
-    met = met.join(texts.select("code", "letters"), "code")
-    a, b = (met.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("code", "letters"))) for side in ("a", "b"))
-    near = (F.col("code_a") < F.col("code_b")) & letters_within("letters_a", "letters_b", edits)
-    pairs = a.join(b, (a["key"] == b["key"]) & near).select(F.col("code_a").alias("a"), F.col("code_b").alias("b"))
-    pairs = stage_table(pairs.distinct(), "line-pairs")
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("code").alias(side), F.col("line").alias(f"line_{side}")), side)
-    return pairs.where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
+    met = stage_table(met.join(texts.select("code", "first", "letters"), "code"), "lines-at-segments")
+    earlier = met.select("key", *(F.col(c).alias(f"other_{c}") for c in ("first", "code", "letters")))
+    leaders = met.groupBy("key", F.pmod("code", F.lit(LEADERS))).agg(F.min(F.struct("first", "code", "letters")).alias("other"))
+    leaders = leaders.select("key", *(F.col(f"other.{c}").alias(f"other_{c}") for c in ("first", "code", "letters")))
+    may_match = (F.col("other_first") < F.col("first")) & letters_within("letters", "other_letters", edits)
+
+    def meetings(later: DataFrame, others: DataFrame) -> DataFrame:
+        return later.join(others, (later["key"] == others["key"]) & may_match).select("code", F.col("other_code").alias("other"))
+
+    settled = stage_table(within_edits(meetings(met, leaders), texts, edits), "settled-lines")
+    still_open = met.join(settled, "code", "left_anti")
+    return settled.unionByName(within_edits(meetings(still_open, earlier), texts, edits))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFrame:
@@ -111,13 +129,10 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) ->
 
     places = stage_table(lines.select("code", F.struct("doc_id", "row", "place").alias("at")), "line-places")
     first = places.groupBy("code").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    near = stage_table(near_lines(lines.select("code", "line"), edits), "near-lines")
-    near = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    before = near.join(first.select(F.col("code").alias("b"), F.col("first").alias("other")), "b")
-    before = before.groupBy(F.col("a").alias("code")).agg(F.min("other").alias("earliest"))
-    kept = first.join(before, "code", "left").select("code", "n", F.least("first", "earliest").alias("first"), "earliest")
-    kept = stage_table(kept.where("n > 1 OR earliest IS NOT NULL").select("code", "first"), "repeated-lines")
-    gone = places.join(kept, "code").where("at != first").select("at.row", "at.place").distinct()
+    near = stage_table(lines_seen_before(lines.select("code", "line", F.struct("doc_id", "row", "place").alias("at")), edits), "near-lines")
+    repeated = first.join(near.withColumn("near", F.lit(True)), "code", "left").where("n > 1 OR near")
+    repeated = stage_table(repeated.select("code", "first", "near"), "repeated-lines")
+    gone = places.join(repeated, "code").where("near OR at != first").select("at.row", "at.place").distinct()
     gone = stage_table(gone.groupBy(F.col("row").alias("__row")).agg(F.collect_list("place").alias("__gone")), "lines-to-remove")
 
     marked = docs.withColumn("__row", row).withColumn("__affected", F.coalesce(_maybe_in(gone, "__row"), F.lit(False)))
