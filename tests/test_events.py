@@ -85,14 +85,28 @@ def test_messages_carry_only_event_fields(spark):
 
 def test_publish_sends_each_event_once(spark, tmp_path):
     msgs = events.event_messages(events.build_events(trips_frame(spark)))
-    sent_root, topic_dir = str(tmp_path / "sent"), str(tmp_path / "topic")
-    first = topic.publish_messages(msgs, "trip_feed", sent_root, topic_dir=topic_dir)
-    second = topic.publish_messages(msgs, "trip_feed", sent_root, topic_dir=topic_dir)
-    assert first.count() == 8 and second.count() == 0
+    topic_dir = str(tmp_path / "topic")
+    sent = [topic.publish_messages(part, "trip_feed", topic_dir=topic_dir).count()
+            for part in (msgs.where("trip_id < 2"), msgs, msgs)]
+    assert sent == [4, 4, 0]
     records = store.read_all(spark, topic_dir)
     assert records.count() == 8
     per_trip = records.groupBy(F.col("key").cast("string")).agg(F.countDistinct("partition").alias("p"))
     assert per_trip.where("p > 1").count() == 0
+    for part in records.groupBy("partition").agg(F.sort_array(F.collect_list("offset")).alias("offsets")).collect():
+        assert part.offsets == list(range(len(part.offsets)))
+
+
+def test_published_events_decode_and_a_rerun_returns_them_again(spark, small_dir):
+    first = event_jobs.events_publish(spark, small_dir)
+    again = event_jobs.events_publish(spark, small_dir)
+    assert first.count() == again.count() > 0 and first.exceptAll(again).count() == 0
+    root = store.default_root(spark, "trip-topic")
+    records = spark.read.parquet(f"{root}/*/run=*")
+    assert records.count() == first.count()
+    decoded, rejected = topic.decode(records)
+    assert rejected.count() == 0
+    assert decoded.select("trip_id", "event_type").exceptAll(first.select("trip_id", "event_type")).count() == 0
 
 
 @pytest.mark.parametrize(

@@ -68,6 +68,22 @@ def test_decode_sorts_out_bad_records(spark):
     assert types == {(1, "start"), (1, "end"), (2, "start"), (3, "start"), (3, "end")}
 
 
+def test_decode_takes_valid_json_only(spark):
+    start = '"trip_id": 1, "tpep_pickup_datetime": "2019-03-01T10:00:00"'
+    good = [f'{{{start}, "passenger_count": 1.0}}', f'{{{start}, "passenger_count": "many"}}', f' {{{start}, "x": {{"y": [1]}}}} \n']
+    bad = [
+        f"{{{start}}} and more", f"{{{start}}}}}", f"{{{start}}}{{{start}}}", f"{{{start}", f"[{{{start}}}]", "", "{}", "null",
+        "{'trip_id': 1, 'tpep_pickup_datetime': '2019-03-01T10:00:00'}", '{"trip_id": 1, "tpep_pickup_datetime": "2019-03-01"}',
+        '{"trip_id": "1", "tpep_pickup_datetime": "2019-03-01T10:00:00"}',
+    ]
+    sent = records(spark, [(0, i, 0, text) for i, text in enumerate(good + bad)])
+    broken = F.concat(F.encode(F.lit(f'{{{start}, "x": "'), "UTF-8"), F.unhex(F.lit("FF")), F.encode(F.lit('"}'), "UTF-8"))
+    sent = sent.unionByName(sent.where("offset = 0").withColumn("offset", F.lit(99).cast("long")).withColumn("value", broken))
+    decoded, quarantine = topic.decode(sent)
+    assert {r.offset: r.passenger_count for r in decoded.collect()} == {0: 1, 1: None, 2: None}
+    assert quarantine.count() == len(bad) + 1
+
+
 def test_counts_over_the_whole_feed(spark):
     events, _ = topic.decode(records(spark, FEED))
     deduped = trip_feed.dedup_events(events)
@@ -119,6 +135,41 @@ def test_live_counters_resume_without_double_counting(spark, tmp_path):
     assert _counters(live_counts.run_until_caught_up(stream, state, counters)) == second
 
 
+def test_live_counters_take_events_from_a_partition_hours_behind(spark, tmp_path):
+    src, state, counters = (str(tmp_path / name) for name in ("records", "state", "counters"))
+    steps = [
+        [(0, 0, 600, _start(1, 0, 5)), (0, 1, 601, _start(2, 1, 5)), (0, 2, 602, _end(4, 30, 8))],
+        [(1, 0, 480, _start(3, 2, 5))],                                   # read two hours late
+        [(1, 1, 1022, _start(4, 3, 5)), (1, 2, 1023, _end(1, 40, 7))],    # a start seven hours after its end
+        [(0, 3, 1030, _start(4, 3, 5)), (0, 4, 1031, _end(4, 30, 8))],    # copies of a finished trip
+    ]
+    active = []
+    for number, step in enumerate(steps):
+        records(spark, step).coalesce(1).write.parquet(f"{src}/batch={number}")
+        stream = topic.record_files_stream(spark, src, file_glob="*.parquet")
+        found = _counters(live_counts.run_until_caught_up(stream, state, counters))
+        active.append(found["total_active", None, None])
+        assert found["active_by_location", 5, None] == active[-1]
+    assert active == [2, 3, 2, 2]
+    assert {k[1:]: v for k, v in found.items() if k[0] == "route"} == {(5, 7): 1, (5, 8): 1}
+
+
+def test_idle_moments_match_a_replay_of_each_zone(spark, small_dir):
+    deduped = trip_feed.dedup_events(topic.decode(spark.read.parquet(f"{small_dir}/trip_messages.parquet"))[0])
+    changes = {}
+    for row in deduped.where("event_type = 'start'").collect():
+        changes.setdefault(row.PULocationID, []).append((row.event_time, 1))
+    for row in trip_feed.pair_trips(deduped).collect():
+        changes[row.PULocationID].append((row.end_time, -1))
+    want = set()
+    for zone, moves in changes.items():
+        for at in {t for t, d in moves if d < 0}:
+            if sum(d for t, d in moves if t <= at) == 0:
+                following = [t for t, d in moves if d > 0 and t > at]
+                want.add((zone, at, sum(t == at and d < 0 for t, d in moves), min(following, default=None)))
+    assert {tuple(r) for r in feed_jobs.zone_idle_moments(spark, small_dir).collect()} == want
+
+
 def test_event_times_decode_as_wall_clock(spark):
     sent = records(spark, FEED[:5])
     events, quarantine = topic.decode(sent)

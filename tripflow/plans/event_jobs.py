@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import events
-from tripflow.session import run_id
+from tripflow.session import stage_table
 from tripflow.sources import store, topic
-from tripflow.sources.tables import read_table
+from tripflow.sources.tables import read_table, table_path
 
 TRIP_TOPIC = "trip_feed"
 # The moment the "under way" counts look at: New Year's midnight, wall-clock.
@@ -50,19 +51,16 @@ def events_page(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def events_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Serialise every event and send it once to the trip topic.
+    """Serialise every event and send those to the trip topic that it does not hold yet.
 
-    Without a broker configured, the topic is a folder of record files below
-    the work root. Returns the messages sent by this run.
+    Without a broker configured, the topic is a folder of record files below the work root,
+    one for each trip table, as different tables use the same trip ids. Returns the messages
+    of all events, sent by this run or before.
     """
-    messages = events.event_messages(events.build_events(_trips(spark, base_dir)))
-    rid = run_id()
-    return topic.publish_messages(
-        messages,
-        TRIP_TOPIC,
-        sent_root=f"{store.default_root(spark, 'trip-topic-sent')}/{rid}",
-        topic_dir=f"{store.default_root(spark, 'trip-topic')}/{rid}",
-    )
+    messages = stage_table(events.event_messages(events.build_events(_trips(spark, base_dir))), "event-messages")
+    table = hashlib.sha256(table_path(base_dir, "taxi_trips").encode()).hexdigest()[:16]
+    topic.publish_messages(messages, TRIP_TOPIC, topic_dir=f"{store.default_root(spark, 'trip-topic')}/{table}")
+    return messages
 
 
 def active_trips_at_instant(spark: SparkSession, base_dir: str) -> DataFrame:

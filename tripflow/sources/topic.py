@@ -2,7 +2,7 @@
 
 Records have the Kafka source's shape (topic, partition, offset, timestamp,
 key, value), whether they come from a live broker (``readStream.format("kafka")``)
-or from a table or directory of captured records. Decoding is built-in
+or from a table or directory of captured records. Decoding is one built-in
 ``from_json`` plus column tests, so it runs the same in batch and streaming.
 """
 
@@ -12,34 +12,61 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripflow.operators.ordered import ordered_scan
 from tripflow.schemas import DROPOFF, EVENT_JSON_SCHEMA, MESSAGE_SCHEMA, PICKUP
 from tripflow.session import stage_table
 from tripflow.sources import store
 
-CORRUPT = "_corrupt"
-_DECODE_SCHEMA = T.StructType([*EVENT_JSON_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
+# Only the trip id must be a number. The other fields are read as text and converted one by
+# one, so an odd value in one of them costs that value and not the message.
+_END = "_end"
+_DECODE_SCHEMA = T.StructType([
+    *(T.StructField(f.name, f.dataType if f.name == "trip_id" else T.StringType()) for f in EVENT_JSON_SCHEMA.fields),
+    T.StructField(_END, T.BooleanType()),
+])
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.]\d{1,9})?)?$"
+
+
+def _sealed(value: Column) -> Column:
+    """The JSON text with a last field ``_end`` added before its closing brace.
+
+    The parser stops at the end of the first object and ignores what follows. It meets
+    ``_end`` only if that object ends where the text ends.
+    """
+    text = F.rtrim(value.cast("string"), F.lit(" \t\r\n"))
+    whole = F.is_valid_utf8(text) & F.endswith(text, F.lit("}"))
+    return F.when(whole, F.concat(F.substring(text, F.lit(1), F.char_length(text) - 1), F.lit(f',"{_END}":true}}')))
+
+
+def _event_time(text: Column) -> Column:
+    """Wall-clock time of ISO text with a date and a time of day; NULL for any other text."""
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """A field's text as ``kind``, or NULL; whole numbers may be written like ``1.0``."""
+    if isinstance(kind, T.IntegerType):
+        number = text.try_cast("double")
+        return F.when(number == F.floor(number), number.try_cast("int"))
+    return text.try_cast(kind)
 
 
 def _reason(j: Column) -> Column:
     has_start = j[PICKUP].isNotNull()
     has_end = j[DROPOFF].isNotNull()
-    time_text = F.when(has_start, j[PICKUP]).otherwise(j[DROPOFF])
     return (
-        F.when(j.isNull() | j[CORRUPT].isNotNull(), "not_json")
+        F.when(j.isNull() | j[_END].isNull(), "not_json")
         .when(j["trip_id"].isNull(), "no_trip_id")
         .when(has_start & has_end, "both_times")
         .when(~has_start & ~has_end, "no_time")
-        .when(time_text.try_cast("timestamp_ntz").isNull(), "bad_time")
+        .when(_event_time(F.coalesce(j[PICKUP], j[DROPOFF])).isNull(), "bad_time")
     )
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the parsed payload ``_j`` and ``reject_reason`` (NULL when decodable)."""
-    j = F.from_json(
-        F.col("value").cast("string"),
-        _DECODE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
-    )
+    j = F.from_json(_sealed(F.col("value")), _DECODE_SCHEMA, _STRICT_JSON)
     return records.withColumn("_j", j).withColumn("reject_reason", _reason(F.col("_j")))
 
 
@@ -64,7 +91,8 @@ def decoded_events(parsed: DataFrame) -> DataFrame:
     """
     j = F.col("_j")
     is_start = j[PICKUP].isNotNull()
-    fields = [j[f.name].alias(f.name) for f in EVENT_JSON_SCHEMA.fields if f.name not in ("trip_id", PICKUP, DROPOFF)]
+    carried = [f for f in EVENT_JSON_SCHEMA.fields if f.name not in ("trip_id", PICKUP, DROPOFF)]
+    fields = [_typed(j[f.name], f.dataType).alias(f.name) for f in carried]
     return _rows_where(
         parsed,
         F.col("reject_reason").isNull(),
@@ -74,7 +102,7 @@ def decoded_events(parsed: DataFrame) -> DataFrame:
             F.col("timestamp").alias("timestamp"),
             j["trip_id"].alias("trip_id"),
             F.when(is_start, "start").otherwise("end").alias("event_type"),
-            F.when(is_start, j[PICKUP]).otherwise(j[DROPOFF]).try_cast("timestamp_ntz").alias("event_time"),
+            _event_time(F.coalesce(j[PICKUP], j[DROPOFF])).alias("event_time"),
             *fields,
         ],
     )
@@ -122,30 +150,37 @@ def record_files_stream(spark: SparkSession, directory: str, file_glob: str = "*
 
 # -------------------------------------------------------------------- sinks
 
+def _sent_records(spark: SparkSession, topic: str, bootstrap_servers: str | None, topic_dir: str | None) -> DataFrame | None:
+    if bootstrap_servers is None:
+        return store.read_all(spark, topic_dir)
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    return reader.option("subscribe", topic).option("failOnDataLoss", "false").load()
+
+
 def publish_messages(
     messages: DataFrame,
     topic: str,
-    sent_root: str,
     bootstrap_servers: str | None = None,
     topic_dir: str | None = None,
     partitions: int = 8,
 ) -> DataFrame:
-    """Send ``trip_id, event_type, key, value`` messages once each; return what was sent.
-
-    Messages whose (trip_id, event_type) were already sent, as recorded at
-    ``sent_root``, are skipped, so a rerun sends nothing twice. With
-    ``bootstrap_servers`` the batch goes to Kafka with ``acks=all`` and an
-    idempotent producer; Kafka's key hashing puts all events of a trip in one
-    partition. Without a broker, records go to Parquet files below
-    ``topic_dir``, partitioned by a hash of the key the same way. The sent keys
-    are recorded only after the send succeeded.
+    """Send ``trip_id, event_type, key, value`` messages that the topic does not hold yet; return them.
+
+    The topic itself is the record of what was sent. So a rerun sends nothing twice, nor does
+    one that follows a crash at any point. With ``bootstrap_servers`` the batch goes to Kafka
+    with ``acks=all`` and an idempotent producer; Kafka's key hashing puts all events of a trip
+    in one partition. Without a broker, records go to Parquet files below ``topic_dir``, with a
+    partition from a hash of the key and offsets that continue those already there.
     """
+    if bootstrap_servers is None and topic_dir is None:
+        raise ValueError("either bootstrap_servers or topic_dir is needed")
     spark = messages.sparkSession
-    sent = store.read_all(spark, sent_root)
-    fresh = messages if sent is None else messages.join(sent, ["trip_id", "event_type"], "left_anti")
-    fresh = fresh.withColumn(
-        "partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    )
+    sent = _sent_records(spark, topic, bootstrap_servers, topic_dir)
+    fresh = messages
+    if sent is not None:
+        is_start = F.get_json_object(F.col("value").cast("string"), f"$.{PICKUP}").isNotNull()
+        known = sent.select(F.col("key").cast("string").alias("key"), F.when(is_start, "start").otherwise("end").alias("event_type"))
+        fresh = messages.join(known, ["key", "event_type"], "left_anti").select(*messages.columns)
     fresh = stage_table(fresh, "outbox")
     if bootstrap_servers:
         (
@@ -157,16 +192,23 @@ def publish_messages(
             .option("topic", topic)
             .save()
         )
-    else:
-        if topic_dir is None:
-            raise ValueError("either bootstrap_servers or topic_dir is needed")
-        records = fresh.select(
+    elif not fresh.isEmpty():
+        dealt = fresh.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+        numbered = ordered_scan(
+            dealt.withColumn("one", F.lit(1)), ["partition"], [F.col("trip_id"), F.col("event_type")], "one", "place", inclusive=False
+        )
+        offset = F.col("place")
+        if sent is not None:
+            ends = stage_table(sent.groupBy("partition").agg((F.max("offset") + 1).alias("next")), "topic-ends")
+            numbered = numbered.join(ends, "partition", "left")
+            offset = offset + F.coalesce("next", F.lit(0))
+        records = numbered.select(
             F.lit(topic).alias("topic"),
             "partition",
+            offset.alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.encode("key", "UTF-8").alias("key"),
             F.encode("value", "UTF-8").alias("value"),
         )
-        store.publish(records.repartition("partition"), topic_dir)
-    store.publish(fresh.select("trip_id", "event_type"), sent_root)
-    return fresh.drop("partition")
+        store.publish(records, topic_dir)
+    return fresh

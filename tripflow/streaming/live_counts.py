@@ -6,17 +6,14 @@ Counters (``family, PULocationID, DOLocationID, value``):
 * ``active_by_location``: the same per pickup zone, kept at 0 once emptied;
 * ``route``: completed trips per (pickup zone, drop-off zone), never expiring.
 
-Two queries with a durable log between them, because a stream-stream join can
-only emit in append mode while running totals need complete mode:
-
-1. **deltas**: decode records, drop redelivered copies, pair each end with its
-   start, and append +1/-1 counter changes to a Parquet log. Deduplication and
-   the join take their watermark on the broker arrival time, not on event time:
-   copies arrive within 30 minutes of each other, and a start and its end
-   arrive within ``arrival_slack`` plus the longest trip of each other, so
-   state stays bounded while events that are hours late *in event time* still
-   count. A start's +1 is appended in the same or an earlier commit than the
-   -1 of its pair, so a gauge never goes below 0.
+Two queries with a durable log between them:
+
+1. **deltas**: decode records once and keep, for each trip, its first start and first end. A
+   start, and an end that completes a trip, append counter changes to a Parquet log. Open
+   trips and ends without a start wait without limit, so no event comes too late, whatever
+   partition it was held up in. A trip with both is remembered for ``REMEMBERED`` more, to
+   recognise redelivered copies, and then forgotten. A start's +1 is appended in the same or an
+   earlier commit than the -1 of its end, so a gauge never goes below 0.
 2. **counters**: read the log as a stream (whole commits), sum the changes per
    counter in complete mode, and publish the absolute values after every batch
    as a committed run named by the batch number, so a replayed batch writes the
@@ -28,85 +25,103 @@ restarting them resumes after the last committed batch.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tripflow.operators.trip_feed import epoch_micros
 from tripflow.sources import store, topic
 
-DEDUP_HORIZON = "30 minutes"
-MAX_TRIP = "24 hours"
-ARRIVAL_SLACK = "6 hours"
+REMEMBERED = "24 hours"
+"""How long after a trip was complete, by the time of reading, copies of its events are known as such.
+
+Producers send copies within 30 minutes; the rest is for partitions that are read late."""
+MAX_TRIP_MICROS = 24 * 3600 * 1_000_000
 COUNTER_SCHEMA = "family STRING, PULocationID INT, DOLocationID INT, value BIGINT"
 
+# Tasks receive the code itself, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def deduplicated_events(records: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Decoded events, redelivered copies within ``horizon`` of arrival removed."""
-    events, _ = topic.decode(records)
-    return events.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["trip_id", "event_type"])
 
+def _whole(value: float | None) -> int | None:
+    return None if pd.isna(value) else int(value)
 
-def paired_trips(events: DataFrame, max_trip: str = MAX_TRIP, arrival_slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Stream-stream inner join of each end to its start on trip_id.
-
-    The end's event time must be after the start's and at most ``max_trip``
-    later; the arrival-time bounds only limit how long each side waits in state.
-    """
-    starts = events.where(F.col("event_type") == "start").select(
-        F.col("trip_id").alias("s_trip"),
-        F.col("event_time").alias("start_time"),
-        F.col("PULocationID"),
-        F.col("timestamp").alias("s_arrival"),
-    )
-    ends = events.where(F.col("event_type") == "end").select(
-        F.col("trip_id").alias("e_trip"),
-        F.col("event_time").alias("end_time"),
-        F.col("DOLocationID"),
-        F.col("timestamp").alias("e_arrival"),
-    )
-    condition = (
-        (F.col("s_trip") == F.col("e_trip"))
-        & (F.col("end_time") > F.col("start_time"))
-        & (F.col("end_time") <= F.col("start_time") + F.expr(f"INTERVAL {max_trip}"))
-        & (F.col("e_arrival") >= F.col("s_arrival") - F.expr(f"INTERVAL {arrival_slack}"))
-        & (F.col("e_arrival") <= F.col("s_arrival") + F.expr(f"INTERVAL {max_trip}") + F.expr(f"INTERVAL {arrival_slack}"))
-    )
-    return starts.join(ends, condition, "inner").select(
-        F.col("s_trip").alias("trip_id"), "PULocationID", "DOLocationID", "start_time", "end_time"
-    )
 
+def trip_progress(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A row if the trip started or was completed by these events.
 
-def _change(family: str, pu, do, delta: int):
+    The state holds the time and zone of its first start and of its first end.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    before = state.get if state.exists else (None, None, None, None)
+    start, pickup, end, dropoff = before
+    arrived = []
+    for batch in batches:
+        read_at = int(batch["read_ms"].iloc[0])
+        arrived += zip(*(batch[c].tolist() for c in ("arrival", "partition", "offset", "is_start", "at", "zone")), strict=True)
+    for _, _, _, is_start, at, zone in sorted(arrived, key=lambda row: row[:3]):
+        if is_start and start is None:
+            start, pickup = int(at), _whole(zone)
+        elif not is_start and end is None:
+            end, dropoff = int(at), _whole(zone)
+    if (start, pickup, end, dropoff) != tuple(before):
+        state.update((start, pickup, end, dropoff))
+    if start is None:
+        return
+    started = before[0] is None
+    if end is not None:
+        state.setTimeoutTimestamp(read_at)
+    completed = end is not None and 0 < end - start <= MAX_TRIP_MICROS and (started or before[2] is None)
+    if started or completed:
+        yield pd.DataFrame({"pickup": [pickup], "dropoff": [dropoff], "started": [started], "completed": [completed]})
+
+
+def _change(family: str, delta, pickup=None, dropoff=None):
     return F.struct(
         F.lit(family).alias("family"),
-        (pu if pu is not None else F.lit(None)).cast("int").alias("PULocationID"),
-        (do if do is not None else F.lit(None)).cast("int").alias("DOLocationID"),
+        F.lit(pickup).cast("int").alias("PULocationID"),
+        F.lit(dropoff).cast("int").alias("DOLocationID"),
         F.lit(delta).cast("bigint").alias("delta"),
     )
 
 
-def counter_changes(events: DataFrame) -> DataFrame:
-    """+1/-1 changes to the three counter families from deduplicated events."""
-    starts = events.where(F.col("event_type") == "start").select(
-        F.inline(F.array(
-            _change("total_active", None, None, 1),
-            _change("active_by_location", F.col("PULocationID"), None, 1),
-        ))
+def counter_changes(records: DataFrame) -> DataFrame:
+    """Changes to the three counter families from a stream of topic records."""
+    events, _ = topic.decode(records)
+    is_start = F.col("event_type") == "start"
+    # The watermark follows the time of reading, by which no event is ever late.
+    events = events.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", REMEMBERED)
+    events = events.select(
+        "trip_id", "read_at", F.unix_millis("read_at").alias("read_ms"), F.unix_micros("timestamp").alias("arrival"), "partition", "offset", is_start.alias("is_start"),
+        epoch_micros(F.col("event_time")).alias("at"),
+        F.when(is_start, F.col("PULocationID")).otherwise(F.col("DOLocationID")).alias("zone"),
     )
-    pairs = paired_trips(events).select(
-        F.inline(F.array(
-            _change("total_active", None, None, -1),
-            _change("active_by_location", F.col("PULocationID"), None, -1),
-            _change("route", F.col("PULocationID"), F.col("DOLocationID"), 1),
-        ))
+    trips = events.groupBy("trip_id").applyInPandasWithState(
+        trip_progress,
+        "pickup INT, dropoff INT, started BOOLEAN, completed BOOLEAN",
+        "start BIGINT, pickup INT, end BIGINT, dropoff INT",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
-    return starts.unionByName(pairs)
+    active = F.col("started").cast("int") - F.col("completed").cast("int")
+    gauges = [_change("total_active", active), _change("active_by_location", active, F.col("pickup"))]
+    route = F.when(F.col("completed"), F.array(_change("route", 1, F.col("pickup"), F.col("dropoff"))))
+    return trips.select(F.inline(F.concat(F.array(*gauges), F.coalesce(route, F.array().cast(
+        "array<struct<family:string,PULocationID:int,DOLocationID:int,delta:bigint>>")))))
 
 
 def start_delta_log(records: DataFrame, state_root: str, available_now: bool = False,
                     processing_time: str = "10 seconds") -> StreamingQuery:
     writer = (
-        counter_changes(deduplicated_events(records))
+        counter_changes(records)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", f"{state_root}/deltas")
