@@ -25,7 +25,7 @@ from tripflow.llm.lookup import maybe_in
 from tripflow.llm.text_arrays import mix, runs, shingle_sets
 from tripflow.session import stage_table
 
-GROUPS = 32
+GROUPS = 128
 TALLY_SIZE = 1 << 18
 SHARED = 3
 """Similar sets that differ share this many of their leading shingles at least."""
