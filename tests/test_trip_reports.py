@@ -54,7 +54,7 @@ def test_one_row_per_trip_with_repeats(spark):
 
 def test_no_inequality_join_in_plan(spark):
     plan = tips.trip_report(trips_frame(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" not in plan.replace("BroadcastNestedLoopJoin BuildRight, Cross", "")
+    assert "BroadcastNestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
 
 
@@ -71,7 +71,10 @@ def test_matches_sql(spark, small_dir, name):
     assert_matches_sql(df, getattr(trip_reports, f"{name.upper()}_SQL"), small_dir)
 
 
-@pytest.mark.parametrize("name", ["tip_share_vs_global", "tip_share_vs_vendor", "speed_flag", "speed_rank"])
+@pytest.mark.parametrize("name", [
+    "tip_share_vs_global", "tip_share_vs_vendor", "tip_share_vs_longer", "tip_share_vs_longer_same_date", "speed_flag",
+    "speed_rank", "trip_report", "trip_report_stated",
+])
 def test_matches_sql_on_odd_rows(spark, data_dir, name):
     table_dir = os.path.join(data_dir, "odd")
     df = getattr(trip_reports, name)(spark, table_dir)

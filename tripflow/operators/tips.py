@@ -12,8 +12,8 @@ Plan shape (all means skip NULL shares and count repeated rows):
 * vendor means are a grouped aggregate, staged to a file and joined back with a
   NULL-safe key, so the planner broadcasts them only when they are small;
 * "strictly longer, same day" never becomes an inequality self-join: shares are
-  first summed per (day, distance), then a running sum over distances, longest
-  first and excluding the current distance, gives each (day, distance) the sum
+  first summed per (day, distance), then running sums over distances, longest
+  first and excluding the current distance, give each (day, distance) the sum
   and count of its peers. That lookup is keyed by (day, distance), bounded by
   days x distinct distances, staged and joined back by equality;
 * the per-vendor speed rank uses ``ordered_scan`` over the distinct speeds of
@@ -24,7 +24,7 @@ Plan shape (all means skip NULL shares and count repeated rows):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.trip_math import round4, tip_share, trip_minutes
@@ -35,6 +35,8 @@ from tripflow.session import stage_table
 SHARE = "_share"
 MINUTES = "_minutes"
 SPEED = "_speed"
+RANGES_PER_MILE = 10
+_SUM = "decimal(37,15)"
 
 
 def with_trip_measures(trips: DataFrame) -> DataFrame:
@@ -57,9 +59,16 @@ def global_mean_share(measures: DataFrame) -> DataFrame:
 
 
 def vendor_means(measures: DataFrame) -> DataFrame:
-    """Per vendor (NULL a group): mean share and mean minutes, staged."""
+    """Per vendor (NULL a group): mean share, mean minutes and trips with a speed, staged.
+
+    The sum and count of the shares are kept too, so the global mean needs no scan of its own.
+    """
     agg = measures.groupBy("VendorID").agg(
-        F.avg(SHARE).alias("_vendor_share"), F.avg(MINUTES).alias("_vendor_minutes")
+        F.avg(SHARE).alias("_vendor_share"),
+        F.avg(MINUTES).alias("_vendor_minutes"),
+        F.count(SPEED).alias("_with_speed"),
+        F.sum(SHARE).alias("_share_sum"),
+        F.count(SHARE).alias("_share_count"),
     )
     return stage_table(agg, "vendor-means")
 
@@ -73,32 +82,47 @@ def longer_peer_means(measures: DataFrame, same_date: bool = False) -> DataFrame
 
     ``same_date`` keys on the calendar date; otherwise on the day of month,
     mixing months. Returns ``_peer_day, trip_distance, _peer_share``.
+
+    Distances are summed in two levels: within a range of a tenth of a mile, and over the
+    totals of all longer ranges. So no task holds all distances of a day.
     """
     keyed = measures.where(F.col(PICKUP).isNotNull() & F.col("trip_distance").isNotNull())
     per_distance = keyed.groupBy(_day_key(same_date).alias("_peer_day"), "trip_distance").agg(
         F.sum(SHARE).alias("_s"), F.count(SHARE).alias("_n")
     )
-    longer_first = (
-        Window.partitionBy("_peer_day")
-        .orderBy(F.col("trip_distance").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    peers = per_distance.select(
-        "_peer_day",
-        "trip_distance",
-        F.try_divide(F.sum("_s").over(longer_first), F.sum("_n").over(longer_first)).alias("_peer_share"),
-    )
+    # NaN sorts after every number, so it belongs to the last range.
+    number = F.nanvl("trip_distance", F.lit(float("inf")))
+    per_distance = stage_table(per_distance.withColumn("_range", F.floor(number * RANGES_PER_MILE)), "distance-shares")
+
+    def of_longer(order: str, *groups: str) -> list[Column]:
+        longer = Window.partitionBy(*groups).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(c).over(longer), F.lit(0)) for c in ("_s", "_n")]
+
+    ranges = per_distance.groupBy("_peer_day", "_range").agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+    beyond, n_beyond = of_longer("_range", "_peer_day")
+    ranges = ranges.select("_peer_day", "_range", beyond.cast(_SUM).alias("_beyond"), n_beyond.alias("_n_beyond"))
+    inside, n_inside = of_longer("trip_distance", "_peer_day", "_range")
+    peers = per_distance.select("_peer_day", "_range", "trip_distance", inside.cast(_SUM).alias("_inside"), n_inside.alias("_n_inside"))
+    share = F.try_divide(F.col("_inside") + F.col("_beyond"), F.col("_n_inside") + F.col("_n_beyond"))
+    peers = peers.join(ranges, ["_peer_day", "_range"]).select("_peer_day", "trip_distance", share.alias("_peer_share"))
     return stage_table(peers, "longer-peers")
 
 
-def with_global_diff(measures: DataFrame) -> DataFrame:
-    """Add ``_global_share``, the mean share of all trips, as a scalar subquery."""
-    return measures.withColumn("_global_share", global_mean_share(measures).scalar())
+def with_global_diff(measures: DataFrame, means: DataFrame | None = None) -> DataFrame:
+    """Add ``_global_share``, the mean share of all trips, as a scalar subquery.
+
+    It is put together from ``means`` (see ``vendor_means``) where these are at hand.
+    """
+    if means is None:
+        mean = global_mean_share(measures)
+    else:
+        mean = means.agg(F.try_divide(F.sum("_share_sum"), F.sum("_share_count")).alias("_global_share"))
+    return measures.withColumn("_global_share", mean.scalar())
 
 
 def with_vendor_means(measures: DataFrame, means: DataFrame | None = None) -> DataFrame:
     means = means if means is not None else vendor_means(measures)
-    m = means.withColumnRenamed("VendorID", "_vendor_key")
+    m = means.drop("_share_sum", "_share_count").withColumnRenamed("VendorID", "_vendor_key")
     return measures.join(m, measures["VendorID"].eqNullSafe(m["_vendor_key"]), "left").drop("_vendor_key")
 
 
@@ -114,18 +138,15 @@ def speed_flag_column():
     return F.when((F.col(SPEED) - vendor_speed) > 0, 1).otherwise(0).cast("int")
 
 
-def with_speed_rank(measures: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def with_speed_rank(measures: DataFrame, source: DataFrame) -> DataFrame:
     """Add ``speed_rank``: 1 + rows of the same vendor with a strictly higher
     speed; NULL speeds share the rank after the vendor's last non-NULL speed.
 
-    ``source`` holds the same trips without the columns joined on since
-    (defaults to ``measures``), so the ranking reads only what it needs.
+    ``measures`` has the vendor means joined on, which count the trips with a speed.
+    ``source`` holds the same trips without joined columns, so the ranking reads only
+    what it needs.
     """
-    speeds = (
-        (source if source is not None else measures).where(F.col(SPEED).isNotNull())
-        .groupBy("VendorID", SPEED)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    speeds = source.where(F.col(SPEED).isNotNull()).groupBy("VendorID", SPEED).agg(F.count(F.lit(1)).alias("_n"))
     scanned = ordered_scan(
         speeds, ["VendorID"], [F.col(SPEED).desc()], "_n", "_faster", op="sum", inclusive=False
     )
@@ -134,20 +155,13 @@ def with_speed_rank(measures: DataFrame, source: DataFrame | None = None) -> Dat
         F.col(SPEED).alias("_rank_speed"),
         (F.col("_faster") + 1).alias("_rank"),
     )
-    counted = stage_table(
-        speeds.groupBy("VendorID").agg(F.sum("_n").alias("_non_null")), "vendor-speed-counts"
-    ).withColumnRenamed("VendorID", "_count_vendor")
     out = measures.join(
         ranks,
         measures["VendorID"].eqNullSafe(ranks["_rank_vendor"]) & (measures[SPEED] == ranks["_rank_speed"]),
         "left",
-    ).join(counted, measures["VendorID"].eqNullSafe(counted["_count_vendor"]), "left")
-    rank = F.when(F.col(SPEED).isNotNull(), F.col("_rank")).otherwise(
-        F.coalesce(F.col("_non_null"), F.lit(0)) + 1
-    )
-    return out.withColumn("speed_rank", rank.cast("bigint")).drop(
-        "_rank_vendor", "_rank_speed", "_rank", "_count_vendor", "_non_null"
     )
+    rank = F.when(F.col(SPEED).isNotNull(), F.col("_rank")).otherwise(F.col("_with_speed") + 1)
+    return out.withColumn("speed_rank", rank.cast("bigint")).drop("_rank_vendor", "_rank_speed", "_rank")
 
 
 def one_row_per_trip(report: DataFrame) -> DataFrame:
@@ -194,7 +208,8 @@ def speed_flag_report(trips: DataFrame) -> DataFrame:
 
 
 def speed_rank_report(trips: DataFrame) -> DataFrame:
-    m = with_speed_rank(with_trip_measures(trips))
+    base = with_trip_measures(trips)
+    m = with_speed_rank(with_vendor_means(base), source=base)
     return one_row_per_trip(m.select("trip_id", "speed_rank"))
 
 
@@ -202,7 +217,8 @@ def trip_report(trips: DataFrame) -> DataFrame:
     """Share, its differences from the global, vendor and longer-same-day means,
     and the 0/1 speed flag, one row per trip."""
     base = with_trip_measures(trips)
-    m = with_vendor_means(with_global_diff(base), vendor_means(base))
+    means = vendor_means(base)
+    m = with_vendor_means(with_global_diff(base, means), means)
     m = with_peer_means(m, same_date=False, peers=longer_peer_means(base, same_date=False))
     return one_row_per_trip(
         m.select(
@@ -223,7 +239,8 @@ def trip_report_stated(trips: DataFrame) -> DataFrame:
     per-trip measures; the joins only attach their results.
     """
     base = with_trip_measures(trips)
-    m = with_vendor_means(with_global_diff(base), vendor_means(base))
+    means = vendor_means(base)
+    m = with_vendor_means(with_global_diff(base, means), means)
     m = with_peer_means(m, same_date=True, peers=longer_peer_means(base, same_date=True))
     m = with_speed_rank(m, source=base)
     return one_row_per_trip(
