@@ -113,7 +113,7 @@ def test_published_events_decode_and_a_rerun_returns_them_again(spark, small_dir
     "name",
     ["trip_events_build", "short_trip_audit", "events_page", "active_trips_at_instant",
      "active_by_location_at_instant", "zone_route_counts", "zone_popular_destination", "trips_deduplicate",
-     "zone_trip_durations"],
+     "zone_trip_durations", "zone_peak_active_trips"],
 )
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, data_dir, name, folder):

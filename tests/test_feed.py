@@ -88,22 +88,44 @@ def test_counts_over_the_whole_feed(spark):
     events, _ = topic.decode(records(spark, FEED))
     deduped = trip_feed.dedup_events(events)
     assert deduped.count() == 5
-    pairs = trip_feed.pair_trips(deduped)
+    pairs, trips = trip_feed.pair_trips(deduped), trip_feed.started_trips(deduped)
     assert {(r.trip_id, r.PULocationID, r.DOLocationID) for r in pairs.collect()} == {(1, 5, 7), (3, 6, 7)}
     assert trip_feed.trips_started(deduped).first().trips_started == 3
     assert {r.PULocationID: r.trips_started for r in trip_feed.starts_by_zone(deduped).collect()} == {5: 2, 6: 1}
-    assert trip_feed.active_trips(deduped, pairs).first().active_trips == 1
-    by_zone = {r.PULocationID: r.active_trips for r in trip_feed.active_by_zone(deduped, pairs).collect()}
+    assert trip_feed.active_trips(trips).first().active_trips == 1
+    by_zone = {r.PULocationID: r.active_trips for r in trip_feed.active_by_zone(trips).collect()}
     assert by_zone == {5: 1, 6: 0}
     routes = {(r.PULocationID, r.DOLocationID): r.trips for r in trip_feed.route_counts(pairs).collect()}
     assert routes == {(5, 7): 1, (6, 7): 1}
 
 
+def test_rebuilt_trips_take_defaults_for_missing_events_only(spark):
+    rows = [
+        (0, 0, 5, _start(1, 0, 5)), (1, 0, 2, _end(1, 20, 7)),           # both events, the end first
+        (0, 1, 6, _start(2, 5, 0)),                                       # no end
+        (1, 1, 7, _end(3, 30, 8)), (1, 2, 8, {**_end(3, 30, 8), "total_amount": 99}),  # no start, two ends
+    ]
+    trips = {r.trip_id: r for r in trip_feed.rebuild_trips(topic.decode(records(spark, rows))[0]).collect()}
+    assert sorted(trips) == [1, 2, 3]
+    assert (trips[1].VendorID, trips[1].PULocationID, trips[1].DOLocationID) == (1, 5, 7)
+    assert (trips[1].tpep_pickup_datetime, trips[1].tpep_dropoff_datetime) == (T0, T0 + timedelta(minutes=20))
+    assert (trips[1].store_and_fwd_flag, float(trips[1].total_amount), trips[1].tip_amount) == ("N", 12.5, None)
+    assert (trips[2].total_amount, trips[2].trip_distance, trips[2].passenger_count) == (0, 0, 0)
+    assert (trips[2].PULocationID, trips[2].DOLocationID, trips[2].tpep_dropoff_datetime, trips[2].store_and_fwd_flag) == (0, None, None, None)
+    assert (trips[3].VendorID, trips[3].tpep_pickup_datetime, float(trips[3].total_amount)) == (None, None, 12.5)
+
+
+def test_rebuilding_appends_a_row_for_every_trip(spark, small_dir):
+    events = topic.decode(spark.read.parquet(f"{small_dir}/trip_messages.parquet"))[0]
+    for _ in range(2):
+        assert feed_jobs.trips_rebuild_from_feed(spark, small_dir).count() == events.select("trip_id").distinct().count()
+
+
 def test_end_not_after_start_is_not_a_pair(spark):
     rows = [(0, 0, 0, _start(4, 30, 5)), (0, 1, 1, _end(4, 30, 8)), (0, 2, 2, _end(5, 10, 8))]
     deduped = trip_feed.dedup_events(topic.decode(records(spark, rows))[0])
     assert trip_feed.pair_trips(deduped).count() == 0
-    assert trip_feed.active_trips(deduped, trip_feed.pair_trips(deduped)).first().active_trips == 1
+    assert trip_feed.active_trips(trip_feed.started_trips(deduped)).first().active_trips == 1
 
 
 def _counters(df):
@@ -186,7 +208,7 @@ def test_event_times_decode_as_wall_clock(spark):
     ["messages_decode", "topic_delivery_audit", "stream_dedup", "stream_trips_started", "stream_starts_by_location",
      "stream_location_sessions", "stream_pair_trips", "stream_active_trips", "stream_active_by_location",
      "stream_route_counts", "stream_popular_destination", "popular_destination_for_origin",
-     "stream_late_event_report", "live_active_trips_job"],
+     "stream_late_event_report", "stream_zone_departures_window", "live_active_trips_job"],
 )
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, data_dir, name, folder):

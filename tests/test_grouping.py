@@ -85,7 +85,7 @@ def test_failed_job_writes_nothing(spark, tmp_path):
 @pytest.mark.parametrize(
     "name,sql",
     [
-        ("group_count", "GROUP_COUNT_SQL"), ("group_min", "GROUP_MIN_SQL"), ("group_max", "GROUP_MAX_SQL"),
+        ("group_count", "GROUP_COUNT_SQL"), ("ledger_key_histogram", "LEDGER_KEY_HISTOGRAM_SQL"), ("group_min", "GROUP_MIN_SQL"), ("group_max", "GROUP_MAX_SQL"),
         ("group_all_stats", "GROUP_ALL_STATS_SQL"), ("csv_groupby_sum_job", "GROUP_SUM_SQL"),
         ("group_merge_batches", "GROUP_ALL_STATS_SQL"), ("grouping_line_audit", "GROUPING_LINE_AUDIT_SQL"),
     ],

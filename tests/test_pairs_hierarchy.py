@@ -101,6 +101,7 @@ def test_skip_level(spark):
     [
         (pair_jobs, "distinct_pairs"), (pair_jobs, "pairwise_gcd"), (staff_jobs, "skip_level_manager"),
         (staff_jobs, "hierarchy_depth"), (staff_jobs, "hierarchy_cycles"), (staff_jobs, "hierarchy_cycle_members"),
+        (staff_jobs, "hierarchy_headcount"),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

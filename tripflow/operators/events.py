@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.trip_math import duration_micros, duration_seconds, longer_than
+from tripflow.operators.ordered import ordered_scan
 from tripflow.schemas import DROPOFF, END_COLUMNS, EVENT_COLUMNS, PICKUP, START_COLUMNS, TRIP_CSV_COLUMNS
 
 MIN_TRIP_SECONDS = 60
@@ -154,6 +155,20 @@ def zone_durations(trips: DataFrame) -> DataFrame:
     )
 
 
+def peak_active(trips: DataFrame) -> DataFrame:
+    """The most kept trips ever under way at once, and when that was first so.
+
+    One row per pickup zone, and one with a NULL zone for all zones together. A trip that
+    ends at the very moment another starts does not overlap it.
+    """
+    kept = distinct_trips(keep_trips(trips).select("trip_id", "PULocationID", PICKUP, DROPOFF))
+    moves = F.array(*(F.struct(F.col(at).alias("at"), F.lit(d).cast("bigint").alias("d")) for at, d in ((PICKUP, 1), (DROPOFF, -1))))
+    changes = kept.select("PULocationID", F.inline(moves)).rollup("at", "PULocationID").agg(F.sum("d").alias("d"))
+    level = ordered_scan(changes.where(F.col("at").isNotNull()), ["PULocationID"], [F.col("at")], "d", "level")
+    peak = level.groupBy("PULocationID").agg(F.min(F.struct((-F.col("level")).alias("below"), "at")).alias("peak"))
+    return peak.select("PULocationID", (-F.col("peak.below")).alias("peak_active"), F.col("peak.at").alias("peak_time"))
+
+
 def popular_destinations(routes: DataFrame) -> DataFrame:
     """Per origin, the destination with most trips; ties go to the lowest zone.
 

@@ -49,6 +49,20 @@ def group_stats(pairs: DataFrame) -> DataFrame:
     )
 
 
+def key_histogram(pairs: DataFrame) -> DataFrame:
+    """How many keys have 1 line, 2 to 9, 10 to 99 and so on: ``lines_from, lines_to, keys``."""
+    lines = group_aggregate(pairs, "count")
+    digits = F.char_length(F.col("value").cast("string"))
+    power = F.when(F.col("value") > 1, digits).otherwise(0).alias("power")
+    counted = lines.groupBy(power).agg(F.count(F.lit(1)).alias("keys"))
+    low, high = F.pow(F.lit(10.0), F.col("power") - 1), F.pow(F.lit(10.0), F.col("power")) - 1
+    return counted.select(
+        F.when(F.col("power") < 2, F.col("power") + 1).otherwise(low).cast("bigint").alias("lines_from"),
+        F.greatest(high, F.lit(1)).cast("bigint").alias("lines_to"),
+        "keys",
+    )
+
+
 def merge_stats(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Fold a batch's per-group stats into stored ones.
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.ordered import ordered_scan
+from tripflow.schemas import DROPOFF, END_COLUMNS, PICKUP, START_COLUMNS, TRIP_CSV_COLUMNS, TRIP_DEFAULTS, TRIP_TYPES
 
 MAX_TRIP = "24 hours"
 SESSION_GAP_MINUTES = 30
@@ -67,10 +68,11 @@ def dedup_events(events: DataFrame) -> DataFrame:
     )
 
 
-def pair_trips(deduped: DataFrame, max_trip: str = MAX_TRIP) -> DataFrame:
-    """One row per trip with a start and an end at most ``max_trip`` later.
+def started_trips(deduped: DataFrame, max_trip: str = MAX_TRIP) -> DataFrame:
+    """One row per trip with a start; ``end_time`` is NULL while the trip is active.
 
-    The end must come strictly after the start. Arrival order plays no part.
+    A trip has ended if its end comes strictly after the start and at most ``max_trip``
+    later. Arrival order plays no part.
     """
     is_start = F.col("event_type") == "start"
     per_trip = deduped.groupBy("trip_id").agg(
@@ -78,17 +80,46 @@ def pair_trips(deduped: DataFrame, max_trip: str = MAX_TRIP) -> DataFrame:
         F.max(F.when(~is_start, F.col("event_time"))).alias("end_time"),
         F.max(F.when(is_start, F.col("PULocationID"))).alias("PULocationID"),
         F.max(F.when(~is_start, F.col("DOLocationID"))).alias("DOLocationID"),
-        F.count_if(is_start).alias("_starts"),
-        F.count_if(~is_start).alias("_ends"),
     )
-    window_ok = (F.col("end_time") > F.col("start_time")) & (
+    ended = (F.col("end_time") > F.col("start_time")) & (
         F.col("end_time") <= F.col("start_time") + F.expr(f"INTERVAL {max_trip}")
     )
-    return per_trip.where((F.col("_starts") > 0) & (F.col("_ends") > 0) & window_ok).select(
-        "trip_id", "PULocationID", "DOLocationID", "start_time", "end_time"
+    return per_trip.where(F.col("start_time").isNotNull()).select(
+        "trip_id", "PULocationID", "DOLocationID", "start_time", F.when(ended, F.col("end_time")).alias("end_time")
     )
 
 
+def pair_trips(deduped: DataFrame, max_trip: str = MAX_TRIP) -> DataFrame:
+    """The started trips that have ended, with both zones and times."""
+    return started_trips(deduped, max_trip).where(F.col("end_time").isNotNull())
+
+
+def rebuild_trips(events: DataFrame) -> DataFrame:
+    """Trip rows put together from their decoded start and end events.
+
+    Of several copies of an event the first to arrive counts. If a trip has no event of one
+    kind, the columns of that event take the defaults of the trips table. A field that is
+    missing from an event that did arrive stays NULL.
+    """
+
+    def first(kind: str, columns: list[str]) -> Column:
+        arrival = F.when(F.col("event_type") == kind, arrival_order())
+        fields = [F.col("event_time").alias(c) if c in (PICKUP, DROPOFF) else F.col(c) for c in columns]
+        return F.min_by(F.struct(*fields), arrival).alias(kind)
+
+    # The ordering is NULL on rows of the other kind, so a trip without the event gets NULL.
+    trips = events.groupBy("trip_id").agg(first("start", START_COLUMNS), first("end", END_COLUMNS))
+    columns = []
+    for c in TRIP_CSV_COLUMNS:
+        event = F.col("start" if c in START_COLUMNS else "end")
+        value = event[c]
+        if c == "store_and_fwd_flag":
+            value = F.when(value, "Y").when(~value, "N")
+        default = F.lit(TRIP_DEFAULTS.get(c))
+        columns.append(F.when(event.isNull(), default).otherwise(value).cast(TRIP_TYPES[c]).alias(c))
+    return trips.select("trip_id", *columns)
+
+
 def starts_of(deduped: DataFrame) -> DataFrame:
     return deduped.where(F.col("event_type") == "start")
 
@@ -101,18 +132,24 @@ def starts_by_zone(deduped: DataFrame) -> DataFrame:
     return starts_of(deduped).groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips_started"))
 
 
-def active_trips(deduped: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Started minus paired trips, as one row."""
-    deltas = starts_of(deduped).select(F.lit(1).alias("d")).unionByName(pairs.select(F.lit(-1).alias("d")))
-    return deltas.agg(F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("active_trips"))
+def zone_departures(deduped: DataFrame, minutes: int = 15) -> DataFrame:
+    """Started trips per pickup zone and window of ``minutes``; windows do not overlap.
 
+    A start on a boundary belongs to the window that begins there.
+    """
+    windowed = starts_of(deduped).groupBy("PULocationID", F.window("event_time", f"{minutes} minutes").alias("w"))
+    counted = windowed.agg(F.count(F.lit(1)).alias("trips_started"))
+    return counted.select("PULocationID", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips_started")
 
-def active_by_zone(deduped: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per pickup zone with a start: its starts minus its paired trips (never below 0)."""
-    deltas = starts_of(deduped).select("PULocationID", F.lit(1).alias("d")).unionByName(
-        pairs.select("PULocationID", F.lit(-1).alias("d"))
-    )
-    return deltas.groupBy("PULocationID").agg(F.sum("d").cast("bigint").alias("active_trips"))
+
+def active_trips(trips: DataFrame) -> DataFrame:
+    """How many of the started ``trips`` have not ended, as one row."""
+    return trips.agg(F.count_if(F.col("end_time").isNull()).alias("active_trips"))
+
+
+def active_by_zone(trips: DataFrame) -> DataFrame:
+    """Per pickup zone of the started ``trips``: those that have not ended, or 0."""
+    return trips.groupBy("PULocationID").agg(F.count_if(F.col("end_time").isNull()).alias("active_trips"))
 
 
 def route_counts(pairs: DataFrame) -> DataFrame:
@@ -194,37 +231,24 @@ def delivery_audit(parsed: DataFrame, decoded: DataFrame) -> DataFrame:
         .groupBy(F.col("_first.partition").alias("partition"))
         .agg(F.count(F.lit(1)).alias("_firsts"))
     )
-    decodable = decoded.groupBy("partition").agg(F.count(F.lit(1)).alias("_decodable"))
-    return (
-        per_partition.join(decodable, "partition", "left")
-        .join(firsts, "partition", "left")
-        .select(
-            "partition",
-            "messages",
-            "undecodable",
-            (F.coalesce(F.col("_decodable"), F.lit(0)) - F.coalesce(F.col("_firsts"), F.lit(0)))
-            .cast("bigint")
-            .alias("copies"),
-            "first_offset",
-            "last_offset",
-        )
+    copies = F.col("messages") - F.col("undecodable") - F.coalesce(F.col("_firsts"), F.lit(0))
+    return per_partition.join(firsts, "partition", "left").select(
+        "partition", "messages", "undecodable", copies.cast("bigint").alias("copies"), "first_offset", "last_offset"
     )
 
 
-def idle_moments(deduped: DataFrame, pairs: DataFrame) -> DataFrame:
+def idle_moments(trips: DataFrame) -> DataFrame:
     """Moments, in event time, when a pickup zone's active-trip count returns to 0.
 
-    Each start adds 1 to its zone at its start time, each paired trip takes 1
+    Each of the started ``trips`` adds 1 to its zone at its start time and takes 1
     away at its end time. Changes at one instant are summed first, then the
     zone's level is a running total (``ordered_scan``). A moment is reported
     when trips ended there and the level after it is 0; ``next_start`` is the
     zone's next start, NULL when none follows.
     """
-    changes = starts_of(deduped).select(
-        "PULocationID", F.col("event_time").alias("at"), F.lit(1).alias("d"), F.lit(1).alias("s")
-    ).unionByName(
-        pairs.select("PULocationID", F.col("end_time").alias("at"), F.lit(-1).alias("d"), F.lit(0).alias("s"))
-    ).where(F.col("at").isNotNull())
+    start = F.struct(F.col("start_time").alias("at"), F.lit(1).alias("d"), F.lit(1).alias("s"))
+    end = F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("d"), F.lit(0).alias("s"))
+    changes = trips.select("PULocationID", F.inline(F.array(start, end))).where(F.col("at").isNotNull())
     per_instant = changes.groupBy("PULocationID", "at").agg(
         F.sum("d").alias("delta"),
         F.sum("s").alias("started"),

@@ -84,6 +84,11 @@ def zone_trip_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.zone_durations(_trips(spark, base_dir))
 
 
+def zone_peak_active_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The busiest moment of every pickup zone and of the whole city."""
+    return events.peak_active(_trips(spark, base_dir))
+
+
 def trips_deduplicate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the trips table with one row per trip_id; return the stored rows."""
     path = store.publish(events.distinct_trips(_trips(spark, base_dir)), store.default_root(spark, "trips"))
@@ -154,6 +159,15 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY PULocationID ORDER BY trips
            FROM routes)
 SELECT PULocationID, DOLocationID, trips FROM ranked WHERE rn = 1"""
 
+ZONE_PEAK_ACTIVE_TRIPS_SQL = f"""WITH {_KEPT_SQL},
+zoned AS (SELECT PULocationID, tpep_pickup_datetime AS s, tpep_dropoff_datetime AS e FROM kept
+          UNION ALL SELECT NULL, tpep_pickup_datetime, tpep_dropoff_datetime FROM kept),
+changes AS (SELECT PULocationID, s AS t, 1 AS d FROM zoned UNION ALL SELECT PULocationID, e, -1 FROM zoned),
+moments AS (SELECT PULocationID, t, sum(d) AS d FROM changes GROUP BY PULocationID, t),
+levels AS (SELECT PULocationID, t, sum(d) OVER (PARTITION BY PULocationID ORDER BY t) AS level FROM moments),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY PULocationID ORDER BY level DESC, t) AS rn FROM levels)
+SELECT PULocationID, CAST(level AS BIGINT) AS peak_active, t AS peak_time FROM ranked WHERE rn = 1"""
+
 TRIPS_DEDUPLICATE_SQL = """SELECT DISTINCT * FROM taxi_trips"""
 
 ZONE_TRIP_DURATIONS_SQL = f"""WITH {_KEPT_SQL}

@@ -33,8 +33,8 @@ def _deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     return trip_feed.dedup_events(trip_feed.by_trip(_decoded(spark, base_dir)))
 
 
-def _pairs(deduped: DataFrame) -> DataFrame:
-    return trip_feed.pair_trips(deduped)
+def _trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trip_feed.started_trips(_deduped(spark, base_dir))
 
 
 def messages_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,21 +70,19 @@ def stream_location_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_pair_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _pairs(_deduped(spark, base_dir))
+    return trip_feed.pair_trips(_deduped(spark, base_dir))
 
 
 def stream_active_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    deduped = _deduped(spark, base_dir)
-    return trip_feed.active_trips(deduped, _pairs(deduped))
+    return trip_feed.active_trips(_trips(spark, base_dir))
 
 
 def stream_active_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
-    deduped = _deduped(spark, base_dir)
-    return trip_feed.active_by_zone(deduped, _pairs(deduped))
+    return trip_feed.active_by_zone(_trips(spark, base_dir))
 
 
 def stream_route_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trip_feed.route_counts(_pairs(_deduped(spark, base_dir)))
+    return trip_feed.route_counts(stream_pair_trips(spark, base_dir))
 
 
 def stream_popular_destination(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,8 +99,18 @@ def stream_late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zone_idle_moments(spark: SparkSession, base_dir: str) -> DataFrame:
-    deduped = _deduped(spark, base_dir)
-    return trip_feed.idle_moments(deduped, _pairs(deduped))
+    return trip_feed.idle_moments(_trips(spark, base_dir))
+
+
+def stream_zone_departures_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips started per pickup zone in windows of 15 minutes, late and repeated events settled."""
+    return trip_feed.zone_departures(_deduped(spark, base_dir), minutes=15)
+
+
+def trips_rebuild_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the trips rebuilt from the topic to the trips archive; return the appended rows."""
+    trips = trip_feed.rebuild_trips(_decoded(spark, base_dir))
+    return spark.read.parquet(store.publish(trips, store.default_root(spark, "trips-archive")))
 
 
 def live_active_trips_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,6 +218,12 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY PULocationID ORDER BY trips
            FROM routes)
 SELECT PULocationID, DOLocationID, trips FROM ranked WHERE rn = 1 AND PULocationID = {LOOKUP_ORIGIN}"""
 
+STREAM_ZONE_DEPARTURES_WINDOW_SQL = f"""WITH {_DECODED_SQL},
+starts AS (SELECT PULocationID, time_bucket(INTERVAL 15 MINUTE, event_time) AS window_start
+           FROM deduped WHERE event_type = 'start')
+SELECT PULocationID, window_start, window_start + INTERVAL 15 MINUTE AS window_end, CAST(count(*) AS BIGINT) AS trips_started
+FROM starts GROUP BY PULocationID, window_start"""
+
 STREAM_LOCATION_SESSIONS_SQL = f"""WITH {_DECODED_SQL},
 starts AS (SELECT PULocationID, event_time FROM deduped WHERE event_type = 'start'),
 marked AS (

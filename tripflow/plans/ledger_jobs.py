@@ -67,6 +67,11 @@ def group_all_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouping.group_stats(_pairs(spark, base_dir))
 
 
+def ledger_key_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger keys per line-count bucket, to see how skewed the input is."""
+    return grouping.key_histogram(_pairs(spark, base_dir))
+
+
 def grouping_line_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouping.line_audit(_lines(spark, base_dir), KEY_FIELD, VALUE_FIELD)
 
@@ -159,6 +164,13 @@ SELECT g AS "group", CAST(sum(v) AS BIGINT) AS value FROM pairs GROUP BY g"""
 GROUP_COUNT_SQL = f"""{_LEDGER_PAIRS_SQL}
 SELECT g AS "group", CAST(count(v) AS BIGINT) AS value FROM pairs GROUP BY g"""
 
+LEDGER_KEY_HISTOGRAM_SQL = f"""{_LEDGER_PAIRS_SQL},
+sizes AS (SELECT count(v) AS n FROM pairs GROUP BY g),
+buckets AS (SELECT 1 AS lines_from, 1 AS lines_to UNION ALL SELECT 2, 9
+            UNION ALL SELECT CAST(pow(10, i) AS BIGINT), CAST(pow(10, i + 1) AS BIGINT) - 1 FROM range(1, 15) r(i))
+SELECT CAST(lines_from AS BIGINT) AS lines_from, CAST(lines_to AS BIGINT) AS lines_to, CAST(count(*) AS BIGINT) AS keys
+FROM sizes JOIN buckets ON n BETWEEN lines_from AND lines_to GROUP BY lines_from, lines_to"""
+
 GROUP_MIN_SQL = f"""{_LEDGER_PAIRS_SQL}
 SELECT g AS "group", min(v) AS value FROM pairs GROUP BY g"""
 

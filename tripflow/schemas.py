@@ -58,6 +58,8 @@ TRIP_TYPES: dict[str, T.DataType] = {
     **{c: MONEY_TYPE for c in MONEY_COLUMNS},
 }
 TRIP_COLUMNS = ["trip_id", *TRIP_CSV_COLUMNS]
+# What a column holds that an append to the trips table leaves out; all others become NULL.
+TRIP_DEFAULTS = dict.fromkeys(["passenger_count", *DOUBLE_COLUMNS, *MONEY_COLUMNS], 0)
 
 # A start event carries these trip columns; an end event carries the rest.
 START_COLUMNS = ["VendorID", PICKUP, "PULocationID"]
