@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tripflow.operators.events import popular_destinations
 from tripflow.operators.trip_feed import epoch_micros
 from tripflow.sources import store, topic
 
@@ -168,3 +169,9 @@ def run_until_caught_up(records: DataFrame, state_root: str, counters_root: str)
     _await(start_counter_publisher(spark, state_root, counters_root, available_now=True))
     current = store.read_current(spark, counters_root)
     return current if current is not None else spark.createDataFrame([], COUNTER_SCHEMA)
+
+
+def popular_destination(counters: DataFrame, origin: int) -> DataFrame:
+    """The drop-off zone that most trips from ``origin`` went to, read from published counters."""
+    routes = counters.where((F.col("family") == "route") & (F.col("PULocationID") == origin))
+    return popular_destinations(routes.select("PULocationID", "DOLocationID", F.col("value").alias("trips")))
