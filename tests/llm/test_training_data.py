@@ -80,6 +80,15 @@ def test_leaked_items_are_found(spark, docs, corpus):
     assert not any(r.leaks for r in mark_leaks(docs, items.limit(0)).collect())
 
 
+def test_leaked_items_are_found_between_marks(spark):
+    # Made-up benchmark item and documents.
+    item = "Which of these rivers flows north through the old town? The one they named it for."
+    texts = [f"Some text before it.&&&{item}&&& Der Rest", f"»{item.upper()}« and more", f"– {item[:-1]}…", item[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, "Nothing of this was ever part of any text. Not even this.")], "item_id long, text string")
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in mark_leaks(docs, items).collect()} == {0: [7], 1: [7], 2: [7], 3: []}
+
+
 def test_quality_on_held_out_labels(spark, data_dir, docs):
     folder = os.path.join(data_dir, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", "quality AS label")

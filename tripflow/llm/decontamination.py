@@ -6,6 +6,9 @@ cannot reach the threshold by themselves, so a passage is looked at only where i
 others (the pivot of WAND), and only those blocks of items are scored whose summed term
 maxima reach the threshold. Whatever scores above it is then checked for the words of the
 item's question and answer.
+
+Words are runs of letters and digits in lower case. Marks around or between them do not
+count, so an item is also found where it was pasted right next to some.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +29,20 @@ ITEMS_AT_ONCE = 20_000
 BLOCK = 2
 """Items per block: small blocks bound tightly, as few items share more than common words."""
 LEAST_WORDS = 5
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+
+def plain(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, with one space for whatever stands between runs of letters and digits."""
+    try:
+        texts = pc.utf8_lower(texts)
+    except pa.ArrowInvalid:
+        repaired = [x if x is None else x.decode(errors="replace") for x in texts.cast(pa.binary()).to_pylist()]
+        texts = pc.utf8_lower(pa.array(repaired, pa.string()))
+    return pc.replace_substring_regex(texts, r"[^\pL\pM\pN]+", " ")
 
 
 def _plain(text: str) -> list[str]:
-    return _WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text))
+    return plain(pa.array([text], pa.string()))[0].as_py().split()
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
@@ -58,7 +71,7 @@ class ItemIndex:
         items = [(i, text) for i, text in items if len(_plain(text)) >= LEAST_WORDS]
         self.ids = [i for i, _ in items]
         self.parts = [question_and_answer(text) for _, text in items]
-        found = words(*utf8(pa.array([text for _, text in items], pa.string())))
+        found = words(*utf8(plain(pa.array([text for _, text in items], pa.string()))))
         n = found.counts()
         self.longest = int(n.max(initial=0))
         self.terms, term = np.unique(found.code, return_inverse=True)
@@ -158,11 +171,11 @@ def _with_leaks(docs: DataFrame, index: ItemIndex, overlap: float) -> DataFrame:
         for batch in batches:
             for run in runs(batch, "text"):
                 leaks = [{x["item_id"]: x["score"] for x in row} for row in run["leaks"].to_pylist()]
-                data, offsets = utf8(run["text"])
+                data, offsets = utf8(plain(run["text"]))
                 w = words(data, offsets)
                 if len(index.ids) and len(w.code):
                     for text, start, end, item, score in index.candidates(w.code, w.first):
-                        passage = _plain(data[w.start[start] : w.end[end - 1]].tobytes().decode())
+                        passage = data[w.start[start] : w.end[end - 1]].tobytes().decode().split()
                         if all(covered(part, passage) >= overlap for part in index.parts[item]):
                             leaks[text][index.ids[item]] = max(score, leaks[text].get(index.ids[item], 0.0))
                 at = run.schema.get_field_index("leaks")
