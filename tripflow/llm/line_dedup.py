@@ -110,12 +110,13 @@ def lines_seen_before(lines: DataFrame, edits: int) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) -> DataFrame:
-    """Keep only the first of all lines that are equal or within ``edits`` of each other.
+    """Keep only the first of all lines that are equal or, if long, within ``edits`` of each other.
 
     ``docs`` has ``doc_id``, ``text`` and any other columns, which stay. Lines end at line
     feeds. A line goes when an earlier line, by ``doc_id`` and place, is at most ``edits``
-    single-character changes away. Lines of under ``min_chars`` characters always stay, and
-    so do null and empty texts. Rows with the same ``doc_id`` and text count as one document,
+    single-character changes away. In lines of under ``min_chars`` characters a few changes
+    can make another statement, so these go only when they are equal to an earlier one.
+    Short blank ones always stay, and so do null and empty texts. Rows with the same ``doc_id`` and text count as one document,
     so their lines stay or go together; rows that share only the ``doc_id`` (or have none)
     follow each other in a fixed order.
 
@@ -125,11 +126,12 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 30) ->
     docs = docs.drop("n_lines", "n_removed").withColumn("text", F.col("text").cast("string"))
     row = F.xxhash64("doc_id", "text")
     lines = docs.select("doc_id", row.alias("row"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.where(F.char_length("line") >= min_chars).withColumn("code", F.xxhash64("line"))
+    long = F.char_length("line") >= min_chars
+    lines = lines.where(long | F.col("line").rlike(r"[^\s\p{Z}]")).withColumn("code", F.xxhash64("line"))
 
     places = stage_table(lines.select("code", F.struct("doc_id", "row", "place").alias("at")), "line-places")
     first = places.groupBy("code").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    near = stage_table(lines_seen_before(lines.select("code", "line", F.struct("doc_id", "row", "place").alias("at")), edits), "near-lines")
+    near = stage_table(lines_seen_before(lines.where(long).select("code", "line", F.struct("doc_id", "row", "place").alias("at")), edits), "near-lines")
     repeated = first.join(near.withColumn("near", F.lit(True)), "code", "left").where("n > 1 OR near")
     repeated = stage_table(repeated.select("code", "first", "near"), "repeated-lines")
     gone = places.join(repeated, "code").where("near OR at != first").select("at.row", "at.place").distinct()
