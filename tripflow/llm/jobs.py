@@ -13,6 +13,7 @@ from tripflow.llm import (
     paragraph_dedup,
     quality,
     repeated_bytes,
+    secret_scan,
     sharding,
     topk_search,
 )
@@ -84,3 +85,9 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
 def documents_sharing_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that share a passage of 50 words with another, and what each repeats."""
     return paragraph_dedup.shared_passages(read_table(spark, base_dir, "documents"), length=50)
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many credentials of each kind every document holds, and where."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return secret_scan.digest_secrets(secret_scan.find_secrets(docs))
