@@ -156,39 +156,44 @@ def route_counts(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("trips"))
 
 
-def zone_sessions(deduped: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Bursts of starts per pickup zone that end after ``gap_minutes`` without a start.
+def start_bursts(deduped: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Starts reduced to ``PULocationID, first_start, last_start, starts`` per zone and gap-wide time bucket.
 
-    Starts are first reduced to one row per zone and gap-wide time bucket
-    (first start, last start, count): two starts in one bucket are never more
-    than a gap apart, so a bucket lies inside one session. The buckets of a
-    zone are then chained: a bucket opens a new session when its first start
-    comes more than a gap after the previous bucket's last start.
+    Two starts in one bucket are never more than a gap apart, so a bucket lies inside one session.
     """
     gap = gap_minutes * _MICROS_PER_MINUTE
     starts = starts_of(deduped).where(F.col("event_time").isNotNull())
-    buckets = starts.groupBy(
-        "PULocationID", F.floor(epoch_micros(F.col("event_time")) / F.lit(gap)).alias("_bucket")
-    ).agg(
-        F.min("event_time").alias("_first"),
-        F.max("event_time").alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    w = Window.partitionBy("PULocationID").orderBy("_bucket")
-    prev_last = F.lag("_last").over(w)
-    opens = F.when(
-        prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > gap), 1
-    ).otherwise(0)
-    numbered = buckets.withColumn("_opens", opens).withColumn(
+    buckets = starts.groupBy("PULocationID", F.floor(epoch_micros(F.col("event_time")) / F.lit(gap)).alias("_bucket"))
+    return buckets.agg(
+        F.min("event_time").alias("first_start"), F.max("event_time").alias("last_start"), F.count(F.lit(1)).alias("starts")
+    ).drop("_bucket")
+
+
+def join_bursts(bursts: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Chain the bursts of each zone into sessions of the same columns.
+
+    A burst opens a new session when its first start comes more than a gap after every earlier
+    one. The input may hold sessions found before: a late burst then extends one or joins two.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    w = Window.partitionBy("PULocationID").orderBy("first_start", "last_start")
+    reached = F.max("last_start").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached.isNull() | (F.col("first_start") > reached + gap), 1).otherwise(0)
+    numbered = bursts.withColumn("_opens", opens).withColumn(
         "_session", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     return numbered.groupBy("PULocationID", "_session").agg(
-        F.min("_first").alias("session_start"),
-        (F.max("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
-        F.sum("_n").cast("bigint").alias("starts"),
+        F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start"), F.sum("starts").cast("bigint").alias("starts")
     ).drop("_session")
 
 
+def zone_sessions(deduped: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Bursts of starts per pickup zone that end after ``gap_minutes`` without a start."""
+    sessions = join_bursts(start_bursts(deduped, gap_minutes), gap_minutes)
+    end = F.col("last_start") + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    return sessions.select("PULocationID", F.col("first_start").alias("session_start"), end.alias("session_end"), "starts")
+
+
 def late_events(events: DataFrame, late_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
     """Decoded records whose event time trails the newest event time seen
     strictly earlier in arrival order by more than ``late_minutes``.

@@ -7,6 +7,8 @@ streaming job; ``live_active_trips_job`` runs the streaming job itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tripflow.operators import trip_feed
 from tripflow.session import run_id, work_root
 from tripflow.sources import store, topic
 from tripflow.sources.tables import read_table, stream_path
-from tripflow.streaming import live_counts
+from tripflow.streaming import live_counts, live_departures, live_events
 
 LOOKUP_ORIGIN = 161
 
@@ -126,6 +128,30 @@ def live_active_trips_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def live_departures_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the live departure jobs over the topic records until caught up; return what they published."""
+    partitions = _records(spark, base_dir).select("partition").distinct().count()
+    source = topic.record_files_stream(spark, stream_path(base_dir, "trip_messages"))
+    return live_departures.run_until_caught_up(source, f"{work_root(spark)}/streams/departures-{run_id()}", partitions)
+
+
+def live_distinct_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop redelivered copies while the topic is read as a stream; return the log of events."""
+    return _logged(spark, base_dir, "distinct-events", live_events.distinct_events, live_events.DISTINCT_SCHEMA)
+
+
+def live_finished_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Match starts and ends while the topic is read as a stream; return the log of finished trips."""
+    return _logged(spark, base_dir, "finished-trips", live_events.finished_trips, live_events.PAIR_SCHEMA)
+
+
+def _logged(spark: SparkSession, base_dir: str, name: str, rows: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    root = f"{work_root(spark)}/streams/{name}-{run_id()}"
+    source = topic.record_files_stream(spark, stream_path(base_dir, "trip_messages"))
+    live_counts.until_caught_up(live_events.start_log(rows(source), root, available_now=True))
+    return spark.read.schema(schema).parquet(f"{root}/rows")
+
+
 # ---------------------------------------------------------------- plain SQL
 # The same results over a view ``trip_messages``, written directly.
 
@@ -279,3 +305,17 @@ LEFT JOIN (SELECT PULocationID, count(*) AS n FROM pairs GROUP BY PULocationID)
   ON s.PULocationID IS NOT DISTINCT FROM p.PULocationID
 UNION ALL
 SELECT 'route', PULocationID, DOLocationID, trips FROM routes"""
+
+
+LIVE_DISTINCT_EVENTS_SQL, LIVE_FINISHED_TRIPS_SQL = STREAM_DEDUP_SQL, STREAM_PAIR_TRIPS_SQL
+
+LIVE_DEPARTURES_JOB_SQL = f"""WITH sessions AS ({STREAM_LOCATION_SESSIONS_SQL}),
+late AS ({STREAM_LATE_EVENT_REPORT_SQL})
+SELECT 'total_started' AS family, CAST(NULL AS INTEGER) AS PULocationID, CAST(NULL AS TIMESTAMP) AS session_start,
+       CAST(NULL AS TIMESTAMP) AS session_end, CAST(coalesce(sum(starts), 0) AS BIGINT) AS value FROM sessions
+UNION ALL
+SELECT 'started_by_location', PULocationID, NULL, NULL, CAST(sum(starts) AS BIGINT) FROM sessions GROUP BY PULocationID
+UNION ALL
+SELECT 'location_session', PULocationID, session_start, session_end, starts FROM sessions
+UNION ALL
+SELECT 'late_events', NULL, NULL, NULL, CAST(count(*) AS BIGINT) FROM late"""

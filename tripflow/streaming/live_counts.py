@@ -6,172 +6,146 @@ Counters (``family, PULocationID, DOLocationID, value``):
 * ``active_by_location``: the same per pickup zone, kept at 0 once emptied;
 * ``route``: completed trips per (pickup zone, drop-off zone), never expiring.
 
-Two queries with a durable log between them:
-
-1. **deltas**: decode records once and keep, for each trip, its first start and first end. A
-   start, and an end that completes a trip, append counter changes to a Parquet log. Open
-   trips and ends without a start wait without limit, so no event comes too late, whatever
-   partition it was held up in. A trip with both is remembered for ``REMEMBERED`` more, to
-   recognise redelivered copies, and then forgotten. A start's +1 is appended in the same or an
-   earlier commit than the -1 of its end, so a gauge never goes below 0.
-2. **counters**: read the log as a stream (whole commits), sum the changes per
-   counter in complete mode, and publish the absolute values after every batch
-   as a committed run named by the batch number, so a replayed batch writes the
-   same values again instead of adding them twice.
-
-Both queries keep their progress and state in checkpoints below ``state_root``;
-restarting them resumes after the last committed batch.
+Two tables split by key hash hold what must survive a micro-batch (``SplitTable``):
+
+1. **trips**: the first start and the first end read of each trip, and the number of the batch
+   that brought them. Open trips and ends without a start wait without limit, so no event comes
+   too late, whatever partition it was held up in. A trip with both is remembered for
+   ``REMEMBERED`` more, to recognise redelivered copies, and then forgotten.
+2. **counters**: absolute values. A batch adds what its number stands for in the trips table: a
+   start, or an event that completes a trip. Both changes of one trip are added together, so a
+   gauge never goes below 0.
+
+Each table takes every batch number once. A batch that is repeated after a crash therefore goes
+on where it stopped. All work is done by DataFrame functions.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripflow.operators.events import popular_destinations
-from tripflow.operators.trip_feed import epoch_micros
-from tripflow.sources import store, topic
+from tripflow.operators.trip_feed import MAX_TRIP
+from tripflow.session import stage_table
+from tripflow.sources import topic
+from tripflow.sources.split_table import SplitTable
 
 REMEMBERED = "24 hours"
 """How long after a trip was complete, by the time of reading, copies of its events are known as such.
 
 Producers send copies within 30 minutes; the rest is for partitions that are read late."""
-MAX_TRIP_MICROS = 24 * 3600 * 1_000_000
 COUNTER_SCHEMA = "family STRING, PULocationID INT, DOLocationID INT, value BIGINT"
+_EVENT = "STRUCT<step: BIGINT, arrival: TIMESTAMP, partition: INT, offset: BIGINT, at: TIMESTAMP_NTZ, zone: INT>"
+TRIP_SCHEMA = f"trip_id BIGINT, start {_EVENT}, end {_EVENT}, complete_since TIMESTAMP"
 
-# Tasks receive the code itself, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def counters_table(spark: SparkSession, root: str) -> SplitTable:
+    """The published counters, split by pickup zone."""
+    return SplitTable(spark, root, COUNTER_SCHEMA, ["PULocationID"])
 
-def _whole(value: float | None) -> int | None:
-    return None if pd.isna(value) else int(value)
 
+def trips_table(spark: SparkSession, state_root: str) -> SplitTable:
+    """What is known of each trip, split by trip."""
+    return SplitTable(spark, f"{state_root}/trips", TRIP_SCHEMA, ["trip_id"])
 
-def trip_progress(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A row if the trip started or was completed by these events.
 
-    The state holds the time and zone of its first start and of its first end.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    before = state.get if state.exists else (None, None, None, None)
-    start, pickup, end, dropoff = before
-    arrived = []
-    for batch in batches:
-        read_at = int(batch["read_ms"].iloc[0])
-        arrived += zip(*(batch[c].tolist() for c in ("arrival", "partition", "offset", "is_start", "at", "zone")), strict=True)
-    for _, _, _, is_start, at, zone in sorted(arrived, key=lambda row: row[:3]):
-        if is_start and start is None:
-            start, pickup = int(at), _whole(zone)
-        elif not is_start and end is None:
-            end, dropoff = int(at), _whole(zone)
-    if (start, pickup, end, dropoff) != tuple(before):
-        state.update((start, pickup, end, dropoff))
-    if start is None:
-        return
-    started = before[0] is None
-    if end is not None:
-        state.setTimeoutTimestamp(read_at)
-    completed = end is not None and 0 < end - start <= MAX_TRIP_MICROS and (started or before[2] is None)
-    if started or completed:
-        yield pd.DataFrame({"pickup": [pickup], "dropoff": [dropoff], "started": [started], "completed": [completed]})
-
-
-def _change(family: str, delta, pickup=None, dropoff=None):
-    return F.struct(
-        F.lit(family).alias("family"),
-        F.lit(pickup).cast("int").alias("PULocationID"),
-        F.lit(dropoff).cast("int").alias("DOLocationID"),
-        F.lit(delta).cast("bigint").alias("delta"),
-    )
-
-
-def counter_changes(records: DataFrame) -> DataFrame:
-    """Changes to the three counter families from a stream of topic records."""
-    events, _ = topic.decode(records)
-    is_start = F.col("event_type") == "start"
-    # The watermark follows the time of reading, by which no event is ever late.
-    events = events.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", REMEMBERED)
-    events = events.select(
-        "trip_id", "read_at", F.unix_millis("read_at").alias("read_ms"), F.unix_micros("timestamp").alias("arrival"), "partition", "offset", is_start.alias("is_start"),
-        epoch_micros(F.col("event_time")).alias("at"),
-        F.when(is_start, F.col("PULocationID")).otherwise(F.col("DOLocationID")).alias("zone"),
-    )
-    trips = events.groupBy("trip_id").applyInPandasWithState(
-        trip_progress,
-        "pickup INT, dropoff INT, started BOOLEAN, completed BOOLEAN",
-        "start BIGINT, pickup INT, end BIGINT, dropoff INT",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    active = F.col("started").cast("int") - F.col("completed").cast("int")
-    gauges = [_change("total_active", active), _change("active_by_location", active, F.col("pickup"))]
-    route = F.when(F.col("completed"), F.array(_change("route", 1, F.col("pickup"), F.col("dropoff"))))
-    return trips.select(F.inline(F.concat(F.array(*gauges), F.coalesce(route, F.array().cast(
-        "array<struct<family:string,PULocationID:int,DOLocationID:int,delta:bigint>>")))))
-
-
-def start_delta_log(records: DataFrame, state_root: str, available_now: bool = False,
-                    processing_time: str = "10 seconds") -> StreamingQuery:
-    writer = (
-        counter_changes(records)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{state_root}/deltas")
-        .option("checkpointLocation", f"{state_root}/checkpoints/deltas")
-    )
+def run_batches(records: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
+                available_now: bool = False, processing_time: str = "10 seconds") -> StreamingQuery:
+    """Start a stream that hands every micro-batch and its number to ``apply``."""
+    writer = records.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def start_counter_publisher(spark, state_root: str, counters_root: str, available_now: bool = False,
-                            processing_time: str = "10 seconds") -> StreamingQuery:
-    changes = spark.readStream.schema(
-        "family STRING, PULocationID INT, DOLocationID INT, delta BIGINT"
-    ).parquet(f"{state_root}/deltas")
-    totals = changes.groupBy("family", "PULocationID", "DOLocationID").agg(
-        F.sum("delta").cast("bigint").alias("value")
+def until_caught_up(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _merge_trips(known: DataFrame, new: DataFrame) -> DataFrame:
+    """First start and first end of each trip; a trip that has both for long is dropped."""
+    rows = known.unionByName(new, allowMissingColumns=True)
+    merged = rows.groupBy("trip_id").agg(F.min("start").alias("start"), F.min("end").alias("end"), F.min("complete_since").alias("complete_since"))
+    complete = F.col("start").isNotNull() & F.col("end").isNotNull()
+    since = F.when(complete, F.coalesce("complete_since", F.current_timestamp()))
+    merged = merged.withColumn("complete_since", since)
+    return merged.where(since.isNull() | (since >= F.current_timestamp() - F.expr(f"INTERVAL {REMEMBERED}")))
+
+
+def _sum_counters(known: DataFrame, changes: DataFrame) -> DataFrame:
+    key = ["family", "PULocationID", "DOLocationID"]
+    return known.unionByName(changes).groupBy(*key).agg(F.sum("value").alias("value"))
+
+
+def _counter(family: str, value: Column, *zones: Column) -> Column:
+    pickup, dropoff = (*zones, F.lit(None), F.lit(None))[:2]
+    return F.struct(
+        F.lit(family).alias("family"), pickup.cast("int").alias("PULocationID"),
+        dropoff.cast("int").alias("DOLocationID"), value.cast("bigint").alias("value"),
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.publish(batch, counters_root, name=f"{batch_id:012d}")
 
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{state_root}/checkpoints/counters")
-        .foreachBatch(publish)
+def counter_changes(trips: DataFrame, step: int) -> DataFrame:
+    """What batch number ``step`` adds to the counters, from the trips it touched."""
+    start, end = F.col("start"), F.col("end")
+    ended = (end["at"] > start["at"]) & (end["at"] <= start["at"] + F.expr(f"INTERVAL {MAX_TRIP}"))
+    completed = F.coalesce(ended & (F.greatest(start["step"], end["step"]) == step), F.lit(False))
+    active = (start["step"] == step).cast("int") - completed.cast("int")
+    zones = trips.where(start.isNotNull()).select(
+        start["zone"].alias("pickup"), end["zone"].alias("dropoff"), completed.alias("completed"), active.alias("active"), (start["step"] == step).alias("started"),
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    zones = zones.where("started OR completed").groupBy("pickup", "dropoff").agg(F.sum("active").alias("active"), F.count_if("completed").alias("completed"))
+    pickup, routes = F.col("pickup"), F.col("completed")
+    rows = [
+        _counter("total_active", F.col("active")), _counter("active_by_location", F.col("active"), pickup),
+        F.when(routes > 0, _counter("route", routes, pickup, F.col("dropoff"))),
+    ]
+    changes = zones.select(F.explode(F.array_compact(F.array(*rows))).alias("c")).select("c.*")
+    return changes.groupBy("family", "PULocationID", "DOLocationID").agg(F.sum("value").alias("value"))
+
+
+def start_counters(records: DataFrame, state_root: str, counters_root: str, available_now: bool = False,
+                   processing_time: str = "10 seconds") -> StreamingQuery:
+    """Keep the counters at ``counters_root`` current from a stream of topic records."""
+    spark = records.sparkSession
+    trips, counters = trips_table(spark, state_root), counters_table(spark, counters_root)
 
+    def apply(batch: DataFrame, step: int) -> None:
+        if trips.step < step:
+            events, _ = topic.decode(batch)
+            is_start = F.col("event_type") == "start"
+            event = F.struct(
+                F.lit(step).cast("bigint").alias("step"), F.col("timestamp").alias("arrival"), "partition", "offset",
+                F.col("event_time").alias("at"), F.when(is_start, F.col("PULocationID")).otherwise(F.col("DOLocationID")).alias("zone"),
+            )
+            first = events.groupBy("trip_id").agg(F.min(F.when(is_start, event)).alias("start"), F.min(F.when(~is_start, event)).alias("end"))
+            trips.merge(step, stage_table(first, "trip-events"), _merge_trips)
+        if counters.step < step:
+            counters.merge(step, stage_table(counter_changes(trips.read(), step), "counter-changes"), _sum_counters)
 
-def _await(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return run_batches(records, apply, f"{state_root}/checkpoint", available_now, processing_time)
 
 
 def run_until_caught_up(records: DataFrame, state_root: str, counters_root: str) -> DataFrame:
-    """Process everything available now through both queries; return the counters.
+    """Process everything available now; return the counters.
 
-    Calling it again with the same ``state_root`` resumes from the checkpoints.
+    Calling it again with the same ``state_root`` resumes where the last run stopped.
     """
-    spark = records.sparkSession
-    _await(start_delta_log(records, state_root, available_now=True))
-    _await(start_counter_publisher(spark, state_root, counters_root, available_now=True))
-    current = store.read_current(spark, counters_root)
-    return current if current is not None else spark.createDataFrame([], COUNTER_SCHEMA)
+    until_caught_up(start_counters(records, state_root, counters_root, available_now=True))
+    return counters_table(records.sparkSession, counters_root).read()
 
 
 def popular_destination(counters: DataFrame, origin: int) -> DataFrame:
     """The drop-off zone that most trips from ``origin`` went to, read from published counters."""
     routes = counters.where((F.col("family") == "route") & (F.col("PULocationID") == origin))
     return popular_destinations(routes.select("PULocationID", "DOLocationID", F.col("value").alias("trips")))
+
+
+def look_up_destination(spark: SparkSession, counters_root: str, origin: int) -> DataFrame:
+    """The same from the counters at ``counters_root``; only the part that holds ``origin`` is read."""
+    return popular_destination(counters_table(spark, counters_root).lookup(PULocationID=origin), origin)
