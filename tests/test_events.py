@@ -97,6 +97,28 @@ def test_publish_sends_each_event_once(spark, tmp_path):
         assert part.offsets == list(range(len(part.offsets)))
 
 
+@pytest.mark.parametrize("lost", ["publish", "record"])
+def test_a_crash_while_publishing_sends_nothing_twice(spark, tmp_path, monkeypatch, lost):
+    msgs = events.event_messages(events.build_events(trips_frame(spark)))
+    topic_dir = str(tmp_path / "topic")
+    topic.publish_messages(msgs.where("trip_id < 2"), "trip_feed", topic_dir=topic_dir)
+
+    def crash(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        if lost == "publish":
+            patched.setattr(topic.store, "publish", crash)
+        else:
+            patched.setattr(topic.SplitTable, "append", crash)
+        topic.publish_messages(msgs, "trip_feed", topic_dir=topic_dir)
+    topic.publish_messages(msgs.where("trip_id < 1"), "trip_feed", topic_dir=topic_dir)
+    records = store.read_all(spark, topic_dir)
+    assert records.count() == 8 == records.select("key", "value").distinct().count()
+    for part in records.groupBy("partition").agg(F.sort_array(F.collect_list("offset")).alias("offsets")).collect():
+        assert part.offsets == list(range(len(part.offsets)))
+
+
 def test_published_events_decode_and_a_rerun_returns_them_again(spark, small_dir):
     first = event_jobs.events_publish(spark, small_dir)
     again = event_jobs.events_publish(spark, small_dir)

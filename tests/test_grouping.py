@@ -49,15 +49,42 @@ def test_merge_equals_one_pass(spark):
     assert sorted(merged.collect()) == sorted(whole.collect())
 
 
-def test_fold_is_idempotent_per_batch(spark, tmp_path):
+def test_each_file_is_folded_in_once(spark, tmp_path):
     root = str(tmp_path / "stats")
-    ledger_jobs.fold_ledger_batch(spark, root, _lines(spark, BATCH_ONE), "a.csv")
-    once = sorted(ledger_jobs.fold_ledger_batch(spark, root, _lines(spark, BATCH_TWO), "b.csv").collect())
-    again = sorted(ledger_jobs.fold_ledger_batch(spark, root, _lines(spark, BATCH_TWO), "b.csv").collect())
+    one, two = (_lines(spark, batch).withColumn("src_file", F.lit(name)) for batch, name in ((BATCH_ONE, "a.csv"), (BATCH_TWO, "b.csv")))
+    ledger_jobs.fold_ledger_files(spark, root, one)
+    once = sorted(ledger_jobs.fold_ledger_files(spark, root, two).collect())
+    again = sorted(ledger_jobs.fold_ledger_files(spark, root, one.unionByName(two)).collect())
     assert once == again
     assert {r["group"]: r["n_lines"] for r in once} == {1: 4, 2: 1}
 
 
+def test_a_small_file_leaves_most_of_the_stats_alone(spark, tmp_path):
+    root = str(tmp_path / "stats")
+    lines = spark.range(500).select(F.lit("a.csv").alias("src_file"), F.concat_ws(",", F.lit(1), F.lit(5), "id").alias("line"))
+    before = set(ledger_jobs.fold_ledger_files(spark, root, lines).inputFiles())
+    late = spark.createDataFrame([("b.csv", "2,7,42")], lines.schema)
+    after = ledger_jobs.fold_ledger_files(spark, root, late)
+    assert len(before - set(after.inputFiles())) == 1
+    assert tuple(after.where("`group` = 42").first()) == (42, 2, 12, 5, 7)
+
+
+def test_an_interrupted_file_is_folded_in_by_the_next_call(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "stats")
+    one, two = (_lines(spark, batch).withColumn("src_file", F.lit(name)) for batch, name in ((BATCH_ONE, "a.csv"), (BATCH_TWO, "b.csv")))
+
+    def crash(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(ledger_jobs.grouping, "group_stats", crash)
+        ledger_jobs.fold_ledger_files(spark, root, one)
+    with pytest.raises(ValueError, match="a.csv"):
+        ledger_jobs.fold_ledger_files(spark, root, two)
+    found = ledger_jobs.fold_ledger_files(spark, root, one.unionByName(two))
+    assert {r["group"]: r["n_lines"] for r in found.collect()} == {1: 4, 2: 1}
+
+
 def test_result_independent_of_partitioning(spark, small_dir):
     lines = spark.read.parquet(os.path.join(small_dir, "grouping_lines.parquet"))
     a = sorted(grouping.group_stats(key_value_pairs(lines)).collect())

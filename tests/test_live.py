@@ -25,7 +25,7 @@ def _departures(spark, src, root, partitions=2):
     return {(r.family, r.PULocationID, r.session_start): (r.session_end, r.value) for r in rows}
 
 
-@pytest.mark.parametrize("name", ["live_departures_job", "live_distinct_events", "live_finished_trips"])
+@pytest.mark.parametrize("name", ["live_departures_job", "live_distinct_events", "live_finished_trips", "live_destination_lookup"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, data_dir, name, folder):
     table_dir = os.path.join(data_dir, folder)

@@ -115,17 +115,22 @@ def trips_rebuild_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(store.publish(trips, store.default_root(spark, "trips-archive")))
 
 
-def live_active_trips_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the live counter job over the topic records until caught up and
-    return the published counters (family, zones, value)."""
+def _live_counters(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
+    """Run the live counter job over the topic records until caught up; return the counters and their folder."""
     rid = run_id()
-    root = work_root(spark)
+    counters_root = f"{store.default_root(spark, 'live-counters')}/{rid}"
     source = topic.record_files_stream(spark, stream_path(base_dir, "trip_messages"))
-    return live_counts.run_until_caught_up(
-        source,
-        state_root=f"{root}/streams/live-counts-{rid}",
-        counters_root=f"{store.default_root(spark, 'live-counters')}/{rid}",
-    )
+    return live_counts.run_until_caught_up(source, f"{work_root(spark)}/streams/live-counts-{rid}", counters_root), counters_root
+
+
+def live_active_trips_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The counters (family, zones, value) that the live counter job publishes."""
+    return _live_counters(spark, base_dir)[0]
+
+
+def live_destination_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The popular destination of zone 161, looked up in the published live counters of that zone."""
+    return live_counts.look_up_destination(spark, _live_counters(spark, base_dir)[1], LOOKUP_ORIGIN)
 
 
 def live_departures_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,6 +313,7 @@ SELECT 'route', PULocationID, DOLocationID, trips FROM routes"""
 
 
 LIVE_DISTINCT_EVENTS_SQL, LIVE_FINISHED_TRIPS_SQL = STREAM_DEDUP_SQL, STREAM_PAIR_TRIPS_SQL
+LIVE_DESTINATION_LOOKUP_SQL = POPULAR_DESTINATION_FOR_ORIGIN_SQL
 
 LIVE_DEPARTURES_JOB_SQL = f"""WITH sessions AS ({STREAM_LOCATION_SESSIONS_SQL}),
 late AS ({STREAM_LATE_EVENT_REPORT_SQL})

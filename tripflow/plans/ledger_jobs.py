@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import grouping
 from tripflow.schemas import LEDGER_SCHEMA
-from tripflow.session import run_id, work_root
+from tripflow.session import run_id, stage_table, work_root
 from tripflow.sources import store
 from tripflow.sources.ledger import key_value_pairs
+from tripflow.sources.split_table import SplitTable
 from tripflow.sources.tables import read_table, stream_path
 from tripflow.streaming.ledger_sums import start_ledger_sums
 
@@ -78,45 +79,40 @@ def grouping_line_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------- incremental refresh
 
-def fold_ledger_batch(spark: SparkSession, stats_root: str, batch_lines: DataFrame, batch_id: str) -> DataFrame:
-    """Fold one new ledger batch into the stored per-key stats at ``stats_root``.
+def stored_stats(spark: SparkSession, stats_root: str) -> SplitTable:
+    """The per-key stats kept at ``stats_root``, split by key."""
+    return SplitTable(spark, f"{stats_root}/stats", STATS_SCHEMA, ["group"], parts=64)
 
-    The stored run keeps the stats and the ids of the batches already folded
-    in. A batch id seen before changes nothing, so a rerun never counts a batch
-    twice; otherwise the merged stats and the extended id list are committed
-    together as the new current run. Returns the current stats.
+
+def fold_ledger_files(spark: SparkSession, stats_root: str, lines: DataFrame) -> DataFrame:
+    """Fold the ledger files in ``lines`` that are new into the stored per-key stats; return the stats.
+
+    Only the parts of the stats that hold a key of the new lines are rewritten. A file is noted
+    before its lines are folded in, together with the number of the change that brings them. So
+    a file counts once, also after a crash; then the next call must bring the file again.
     """
-    current = store.current_path(spark, stats_root)
-    if current is not None:
-        stored = spark.read.parquet(f"{current}/stats")
-        batches = spark.read.parquet(f"{current}/batches")
-        if batches.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return stored
-    else:
-        stored = spark.createDataFrame([], STATS_SCHEMA)
-        batches = spark.createDataFrame([], "batch_id STRING")
-    batch_stats = grouping.group_stats(key_value_pairs(batch_lines, KEY_FIELD, VALUE_FIELD))
-    merged = grouping.merge_stats(stored, batch_stats)
-    new_batches = batches.unionByName(spark.createDataFrame([(batch_id,)], "batch_id STRING"))
-    path = store.publish_parts(spark, stats_root, {"stats": merged, "batches": new_batches})
-    return spark.read.parquet(f"{path}/stats")
+    stats = stored_stats(spark, stats_root)
+    files = SplitTable(spark, f"{stats_root}/files", "src_file STRING, step BIGINT", ["src_file"], parts=1)
+    done = files.read().where(F.col("step") <= stats.step).select("src_file")
+    todo = stage_table(lines.select("src_file").distinct().join(done, "src_file", "left_anti"), "new-ledger-files")
+    missing = files.read().where(F.col("step") > stats.step).join(todo, "src_file", "left_anti").first()
+    if missing is not None:
+        raise ValueError(f"an earlier call was interrupted; ledger file {missing['src_file']} must be folded in again")
+    if not todo.isEmpty():
+        step = max(files.step, stats.step) + 1
+        files.append(step, todo.withColumn("step", F.lit(step).cast("bigint")))
+        new = key_value_pairs(lines.join(todo, "src_file", "left_semi"), KEY_FIELD, VALUE_FIELD)
+        stats.merge(step, stage_table(grouping.group_stats(new), "new-ledger-stats"), grouping.merge_stats)
+    return stats.read()
 
 
 def group_merge_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored stats over every file but the last (by name), then fold in the last."""
+    """Store the stats of every file but the last (by name), then fold in the last."""
     lines = _lines(spark, base_dir)
-    last = lines.agg(F.max("src_file")).first()[0]
+    last = lines.agg(F.max("src_file")).scalar()
     stats_root = f"{store.default_root(spark, 'ledger-stats')}/{run_id()}"
-    earlier = lines.where(F.col("src_file") != last)
-    store.publish_parts(
-        spark,
-        stats_root,
-        {
-            "stats": grouping.group_stats(key_value_pairs(earlier, KEY_FIELD, VALUE_FIELD)),
-            "batches": earlier.select(F.col("src_file").alias("batch_id")).distinct(),
-        },
-    )
-    return fold_ledger_batch(spark, stats_root, lines.where(F.col("src_file") == last), last)
+    fold_ledger_files(spark, stats_root, lines.where(F.col("src_file") != last))
+    return fold_ledger_files(spark, stats_root, lines)
 
 
 # --------------------------------------------------------------- streaming

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.operators import events
 from tripflow.plans import event_jobs, ingest_jobs
@@ -28,9 +29,15 @@ def replay_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def history_replay_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Active trips and route counts after all trips of ``trip_files`` went through the topic."""
-    source = hashlib.sha256(table_path(base_dir, "trip_files").encode()).hexdigest()[:16]
-    return replay_files(read_table(spark, base_dir, "trip_files"), f"{store.default_root(spark, 'replay')}/{source}")
+    """Active trips and route counts after all trips of ``trip_files`` went through the topic.
+
+    Trip ids are line positions over all files. So each set of lines has a topic of its own: a
+    rerun over the same lines continues there, while an added file starts a new one.
+    """
+    files = read_table(spark, base_dir, "trip_files")
+    lines = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src_file", "line_no", "line"))).first()
+    source = hashlib.sha256(f"{table_path(base_dir, 'trip_files')} {tuple(lines)}".encode()).hexdigest()[:16]
+    return replay_files(files, f"{store.default_root(spark, 'replay')}/{source}")
 
 
 HISTORY_REPLAY_JOB_SQL = f"""WITH events AS ({ingest_jobs.FILE_TRIP_EVENTS_SQL}),

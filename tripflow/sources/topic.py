@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from tripflow.operators.ordered import ordered_scan
 from tripflow.schemas import DROPOFF, EVENT_JSON_SCHEMA, MESSAGE_SCHEMA, PICKUP
-from tripflow.session import stage_table
 from tripflow.sources import store
+from tripflow.sources.split_table import SplitTable
 
 # Only the trip id must be a number. The other fields are read as text and converted one by
 # one, so an odd value in one of them costs that value and not the message.
@@ -150,11 +150,46 @@ def record_files_stream(spark: SparkSession, directory: str, file_glob: str = "*
 
 # -------------------------------------------------------------------- sinks
 
-def _sent_records(spark: SparkSession, topic: str, bootstrap_servers: str | None, topic_dir: str | None) -> DataFrame | None:
-    if bootstrap_servers is None:
-        return store.read_all(spark, topic_dir)
-    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-    return reader.option("subscribe", topic).option("failOnDataLoss", "false").load()
+def _to_broker(outbox: DataFrame, topic: str, bootstrap_servers: str, resumed: bool) -> None:
+    """Send the outbox; when an earlier run may have sent some of it, look at what arrived since then."""
+    if resumed:
+        since = outbox.agg((F.unix_millis(F.min("claimed_at"))).cast("string")).first()[0]
+        if since is None:
+            return
+        reader = outbox.sparkSession.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+        reader = reader.option("subscribe", topic).option("startingTimestamp", since).option("startingOffsetsByTimestampStrategy", "latest")
+        arrived = reader.load().select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+        outbox = outbox.join(arrived, ["key", "value"], "left_anti")
+    (
+        outbox.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("kafka.acks", "all")
+        .option("kafka.enable.idempotence", "true")
+        .option("topic", topic)
+        .save()
+    )
+
+
+def _to_files(outbox: DataFrame, topic: str, topic_dir: str, partitions: int, record_dir: str, step: int) -> None:
+    """Write the outbox as one run of record files; a run with this number is written once."""
+    spark = outbox.sparkSession
+    ends = SplitTable(spark, f"{record_dir}/ends", "partition INT, next BIGINT", ["partition"], parts=1)
+    if ends.step >= step:
+        return
+    dealt = outbox.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")).withColumn("one", F.lit(1))
+    numbered = ordered_scan(dealt, ["partition"], [F.col("trip_id"), F.col("event_type")], "one", "place", inclusive=False)
+    records = numbered.join(ends.read(), "partition", "left").select(
+        F.lit(topic).alias("topic"),
+        "partition",
+        (F.col("place") + F.coalesce("next", F.lit(0))).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.encode("key", "UTF-8").alias("key"),
+        F.encode("value", "UTF-8").alias("value"),
+    )
+    sent = spark.read.schema(MESSAGE_SCHEMA).parquet(store.publish(records, topic_dir, name=f"{step:012d}"))
+    reached = sent.select("partition", (F.col("offset") + 1).alias("next")).unionByName(ends.read())
+    ends.replace(step, reached.groupBy("partition").agg(F.max("next").alias("next")))
 
 
 def publish_messages(
@@ -163,52 +198,46 @@ def publish_messages(
     bootstrap_servers: str | None = None,
     topic_dir: str | None = None,
     partitions: int = 8,
+    record_dir: str | None = None,
 ) -> DataFrame:
-    """Send ``trip_id, event_type, key, value`` messages that the topic does not hold yet; return them.
+    """Send ``trip_id, event_type, key, value`` messages that were not sent before; return them.
+
+    ``record_dir`` keeps the keys that were sent, split by hash, so a run reads only the parts
+    that its messages fall into and never the topic. New messages are first put down in an
+    outbox, then sent, then recorded. A run that finds an outbox without a record first finishes
+    what the interrupted run began, so a crash at any point sends nothing twice.
 
-    The topic itself is the record of what was sent. So a rerun sends nothing twice, nor does
-    one that follows a crash at any point. With ``bootstrap_servers`` the batch goes to Kafka
-    with ``acks=all`` and an idempotent producer; Kafka's key hashing puts all events of a trip
-    in one partition. Without a broker, records go to Parquet files below ``topic_dir``, with a
-    partition from a hash of the key and offsets that continue those already there.
+    With ``bootstrap_servers`` the batch goes to Kafka with ``acks=all`` and an idempotent
+    producer; Kafka's key hashing puts all events of a trip in one partition. Without a broker,
+    records go to Parquet files below ``topic_dir``, with a partition from a hash of the key and
+    offsets that continue those already there; ``record_dir`` then lies beside it by default.
     """
     if bootstrap_servers is None and topic_dir is None:
         raise ValueError("either bootstrap_servers or topic_dir is needed")
+    if record_dir is None:
+        if topic_dir is None:
+            raise ValueError("record_dir is needed with a broker")
+        record_dir = f"{topic_dir.rstrip('/')}.sent"
     spark = messages.sparkSession
-    sent = _sent_records(spark, topic, bootstrap_servers, topic_dir)
-    fresh = messages
-    if sent is not None:
-        is_start = F.get_json_object(F.col("value").cast("string"), f"$.{PICKUP}").isNotNull()
-        known = sent.select(F.col("key").cast("string").alias("key"), F.when(is_start, "start").otherwise("end").alias("event_type"))
-        fresh = messages.join(known, ["key", "event_type"], "left_anti").select(*messages.columns)
-    fresh = stage_table(fresh, "outbox")
-    if bootstrap_servers:
-        (
-            fresh.select(F.col("key"), F.col("value"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("kafka.acks", "all")
-            .option("kafka.enable.idempotence", "true")
-            .option("topic", topic)
-            .save()
-        )
-    elif not fresh.isEmpty():
-        dealt = fresh.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-        numbered = ordered_scan(
-            dealt.withColumn("one", F.lit(1)), ["partition"], [F.col("trip_id"), F.col("event_type")], "one", "place", inclusive=False
-        )
-        offset = F.col("place")
-        if sent is not None:
-            ends = stage_table(sent.groupBy("partition").agg((F.max("offset") + 1).alias("next")), "topic-ends")
-            numbered = numbered.join(ends, "partition", "left")
-            offset = offset + F.coalesce("next", F.lit(0))
-        records = numbered.select(
-            F.lit(topic).alias("topic"),
-            "partition",
-            offset.alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.encode("key", "UTF-8").alias("key"),
-            F.encode("value", "UTF-8").alias("value"),
-        )
-        store.publish(records, topic_dir)
+    sent = SplitTable(spark, f"{record_dir}/keys", "key STRING, event_type STRING", ["key"], parts=64)
+    columns = "trip_id BIGINT, event_type STRING, key STRING, value STRING"
+    outbox = SplitTable(spark, f"{record_dir}/outbox", f"{columns}, claimed_at TIMESTAMP", ["key"])
+
+    def send(resumed: bool) -> None:
+        if bootstrap_servers is not None:
+            _to_broker(outbox.read(), topic, bootstrap_servers, resumed)
+        else:
+            _to_files(outbox.read(), topic, topic_dir, partitions, record_dir, outbox.step)
+        sent.append(outbox.step, outbox.read().select("key", "event_type"))
+
+    if outbox.step > sent.step:
+        send(resumed=True)
+    known = sent.read(sent.touched(messages))
+    fresh = messages.join(known, ["key", "event_type"], "left_anti").select("trip_id", "event_type", "key", "value")
+    outbox.replace(sent.step + 1, fresh.withColumn("claimed_at", F.current_timestamp()))
+    fresh = outbox.read().drop("claimed_at")
+    if fresh.isEmpty():
+        sent.append(outbox.step, fresh.select("key", "event_type"))
+    else:
+        send(resumed=False)
     return fresh
