@@ -16,7 +16,7 @@ import os
 import zlib
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,16 +32,17 @@ Bins = dict[tuple[int, ...], int]
 """A packing: how many sequences hold exactly these document lengths, longest first."""
 
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_ENCODINGS: dict[int, object] = {}
+_ENCODINGS: dict[int, Callable[[str], list[int]]] = {}
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def byte_bpe(definition: str):
+def byte_bpe(definition: str) -> Callable[[str], list[int]]:
     """A fast encoder with the ids that the JSON file of a byte-level BPE tokenizer defines."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     key = zlib.crc32(definition.encode())
     if key not in _ENCODINGS:
@@ -55,9 +56,16 @@ def byte_bpe(definition: str):
             for token, i in spec["model"]["vocab"].items()
             if token not in special
         }
-        _ENCODINGS[key] = tiktoken.Encoding(
-            f"byte-bpe-{key}", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special
-        )
+        fast = tiktoken.Encoding(f"byte-bpe-{key}", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return fast.encode(text, allowed_special="all")
+            except ValueError:
+                # Its pattern search gives up on very long runs of white space.
+                return Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+        _ENCODINGS[key] = encode
     return _ENCODINGS[key]
 
 
@@ -73,12 +81,12 @@ def token_pieces(
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task, seen = byte_bpe(definition.value), TaskContext.get().partitionId(), Counter()
+        encode, task, seen = byte_bpe(definition.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for run in runs(batch, "text"):
                 rows = []
                 for doc_id, text in zip(run["doc_id"].to_pylist(), run["text"].to_pylist(), strict=True):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*encode(text or ""), end_id], "<u4")
                     first = len(ids) % capacity or capacity
                     cuts = [0, *range(first, len(ids) + 1, capacity)]
                     for piece, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):

@@ -109,18 +109,23 @@ def score_quality(
     """Score every document: ``doc_id, score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``label`` (1 good,
-    0 poor), and rows with a null in either are left out. Other columns are ignored. Class
-    counts cover every labelled document; the hinge-loss model is fitted on at most
-    ``max_fit_rows`` of them, half of each class, chosen by a hash of the id. A null or
-    empty text is scored like a text without any indicator. Without labels of both
-    classes, every score is 0.5. Repeated rows are scored each on its own.
+    0 poor), and rows with a null in either are left out. Other columns are ignored. The model
+    is learnt from at most ``max_fit_rows`` labelled documents, half of each class, chosen by a
+    hash of the id; repeated ids count once. A null or empty text is scored like a text without
+    any indicator. Without labelled documents of both classes, every score is 0.5. Repeated rows
+    are scored each on its own.
     """
-    features = stage_table(document_indicators(docs), "text-indicators")
-    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).dropna().dropDuplicates(["doc_id"])
-    marked = stage_table(features.join(known, "doc_id"), "labelled-indicators")
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label")).dropna().dropDuplicates(["doc_id"])
+    half = [
+        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows // 2)
+        for label in (0, 1)
+    ]
+    # The sample has max_fit_rows ids at most, so only the texts it names leave their task.
+    sample = F.broadcast(stage_table(half[0].unionByName(half[1]), "labelled-sample"))
+    marked = stage_table(document_indicators(docs.join(sample, "doc_id", "left_semi")).join(sample, "doc_id").dropDuplicates(["doc_id"]), "labelled-indicators")
     sizes = {row.label: row.n for row in marked.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not (sizes.get(0) and sizes.get(1)):
-        return features.select("doc_id", F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
 
     counts = marked.select("label", F.explode("features").alias("feature")).groupBy("feature")
     counts = counts.agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("poor")).toPandas()
@@ -133,12 +138,7 @@ def score_quality(
         weights = fit_hinge(list(group["features"]), ratio, group["label"].to_numpy(), epochs, c)
         return pd.DataFrame({"weights": [weights]})
 
-    half = [
-        marked.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows // 2)
-        for label in (0, 1)
-    ]
-    sample = half[0].unionByName(half[1]).withColumn("model", F.lit(1))
-    model = sample.groupBy("model").applyInPandas(fit, "weights array<double>")
+    model = marked.withColumn("model", F.lit(1)).groupBy("model").applyInPandas(fit, "weights array<double>")
     weights = np.array(model.first().weights)
     direction, bias = weights[:-1] * ratio, weights[-1]
 
@@ -147,5 +147,5 @@ def score_quality(
         margin = np.array([direction[row].sum() for row in rows]) + bias
         return pd.Series(1 / (1 + np.exp(-np.clip(4 * margin, -30, 30))))
 
-    scored = features.select("doc_id", score("features").alias("score"))
+    scored = document_indicators(docs).select("doc_id", score("features").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
