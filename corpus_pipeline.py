@@ -28,8 +28,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Remove lines that occurred before, up to two edits; ``n_chars`` follows the text."""
-    kept = drop_repeated_lines(docs, edits=2).drop("n_lines", "n_removed")
+    """Remove lines that occurred before, up to two edits; ``n_chars`` follows the text.
+
+    A document of which no line with any text is left goes as a whole.
+    """
+    kept = drop_repeated_lines(docs, edits=2)
+    kept = kept.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
