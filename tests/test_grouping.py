@@ -9,9 +9,10 @@ from oracle import assert_matches_sql
 from pyspark.sql import functions as F
 
 from tripflow.operators import grouping
+from tripflow.operators.balances import account_balances
 from tripflow.plans import ledger_jobs
 from tripflow.sources import store
-from tripflow.sources.ledger import key_value_pairs
+from tripflow.sources.ledger import account_entries, key_value_pairs
 
 # Made-up ledger lines: key field 3, value field 2.
 BATCH_ONE = ["x,5,1", "x,-2,1", "x,7,2", "x,9"]
@@ -115,6 +116,7 @@ def test_failed_job_writes_nothing(spark, tmp_path):
         ("group_count", "GROUP_COUNT_SQL"), ("ledger_key_histogram", "LEDGER_KEY_HISTOGRAM_SQL"), ("group_min", "GROUP_MIN_SQL"), ("group_max", "GROUP_MAX_SQL"),
         ("group_all_stats", "GROUP_ALL_STATS_SQL"), ("csv_groupby_sum_job", "GROUP_SUM_SQL"),
         ("group_merge_batches", "GROUP_ALL_STATS_SQL"), ("grouping_line_audit", "GROUPING_LINE_AUDIT_SQL"),
+        ("ledger_balances", "LEDGER_BALANCES_SQL"),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -123,6 +125,19 @@ def test_matches_sql(spark, data_dir, name, sql, folder):
     assert_matches_sql(getattr(ledger_jobs, name)(spark, table_dir), getattr(ledger_jobs, sql), table_dir)
 
 
+def test_balances_follow_the_record_numbers_of_all_files(spark):
+    # Made-up lines: record, amount, account, currency.
+    one = _lines(spark, ["3,-9,1,EUR", "1,5,1,EUR", "2,-7,1,USD", "9,4", "", "4,1,2"], "b.csv")
+    two = _lines(spark, ["2,+1,01,EUR", "3,2,1,EUR", "5,3,1,EUR,note", "6,-3,1,EUR", "4,1,2", "7,0,1,"], "a.csv")
+    found = account_balances(account_entries(one.unionByName(two))).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == {
+        (1, "EUR"): (-1, -1, 3), (1, "USD"): (-7, -7, 2), (1, ""): (0, 0, 7), (2, None): (2, 2, 4),
+    }
+    assert account_balances(account_entries(one.limit(0))).collect() == []
+    with pytest.raises(Exception, match="not integer"):
+        account_balances(account_entries(_lines(spark, ["x,1,1,EUR"]))).collect()
+
+
 def test_stream_survives_restart(spark, small_dir, tmp_path):
     lines = spark.read.parquet(os.path.join(small_dir, "grouping_lines.parquet"))
     parts = lines.withColumn("_part", F.abs(F.hash("line")) % 4)

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import grouping
+from tripflow.operators.balances import account_balances
 from tripflow.schemas import LEDGER_SCHEMA
 from tripflow.session import run_id, stage_table, work_root
 from tripflow.sources import store
-from tripflow.sources.ledger import key_value_pairs
+from tripflow.sources.ledger import account_entries, key_value_pairs
 from tripflow.sources.split_table import SplitTable
 from tripflow.sources.tables import read_table, stream_path
 from tripflow.streaming.ledger_sums import start_ledger_sums
@@ -77,6 +78,11 @@ def grouping_line_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouping.line_audit(_lines(spark, base_dir), KEY_FIELD, VALUE_FIELD)
 
 
+def ledger_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closing and lowest balance per account and currency, with the record that led to the lowest."""
+    return account_balances(account_entries(_lines(spark, base_dir)))
+
+
 # ----------------------------------------------------- incremental refresh
 
 def stored_stats(spark: SparkSession, stats_root: str) -> SplitTable:
@@ -190,3 +196,13 @@ SELECT src_file, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE NOT short AND NOT good) AS BIGINT) AS bad_lines,
        CAST(count(*) FILTER (WHERE NOT short AND good) AS BIGINT) AS used_lines
 FROM marked GROUP BY src_file"""
+
+LEDGER_BALANCES_SQL = """WITH pieces AS (SELECT string_split(line, ',') AS p FROM grouping_lines),
+steps AS (
+  SELECT CAST(p[3] AS BIGINT) AS account, p[4] AS currency, CAST(p[1] AS BIGINT) AS record, sum(CAST(p[2] AS BIGINT)) AS amount
+  FROM pieces WHERE len(p) >= 3 GROUP BY ALL
+),
+running AS (SELECT *, sum(amount) OVER (PARTITION BY account, currency ORDER BY record) AS balance FROM steps)
+SELECT account, currency, CAST(arg_max(balance, record) AS BIGINT) AS closing_balance,
+       CAST(min(balance) AS BIGINT) AS lowest_balance, arg_min(record, (balance, record)) AS lowest_record
+FROM running GROUP BY account, currency"""

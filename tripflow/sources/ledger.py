@@ -51,3 +51,16 @@ def key_value_pairs(lines: DataFrame, key_field: int = 3, value_field: int = 2)
         F.when(key.isNotNull(), key).otherwise(F.raise_error(bad)).alias("group"),
         F.when(value.isNotNull(), value).otherwise(F.raise_error(bad)).alias("value"),
     )
+
+
+def account_entries(lines: DataFrame) -> DataFrame:
+    """``account, currency, record, amount`` from fields 3, 4, 1 and 2 of each line with 3 fields or more.
+
+    ``currency`` is the text as it stands, NULL if the line has no field 4. The other three must be
+    integer text as in ``key_value_pairs``; otherwise the whole job fails.
+    """
+    bad = F.concat(F.lit("ledger line is not integer in field 1, 2 or 3: "), F.col("line"))
+    record, amount, account = (F.coalesce(integer_or_null(field(n)), F.raise_error(bad).cast("bigint")) for n in (1, 2, 3))
+    return lines.where(~is_short(3, 2)).select(
+        account.alias("account"), field(4).alias("currency"), record.alias("record"), amount.alias("amount")
+    )
