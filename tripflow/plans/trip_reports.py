@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import tips, vendors
+from tripflow.operators import fares, tips, vendors
+from tripflow.sources import store
 from tripflow.sources.tables import read_table
 
 
@@ -50,6 +51,11 @@ def vendor_max_cost_per_passenger(spark: SparkSession, base_dir: str) -> DataFra
     return vendors.by_vendor(_trips(spark, base_dir), vendors.max_cost_per_passenger())
 
 
+def fare_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fare of each trip beside what such a trip usually costs; the learned tariff is published."""
+    return fares.check_fares(_trips(spark, base_dir), store.default_root(spark, "fare-tariffs"))
+
+
 _VENDOR_METRICS_SQL = {
     "avg_trip_distance": "avg(trip_distance)",
     "amount_variance": "var_samp(CAST(total_amount AS DOUBLE))",
