@@ -2,9 +2,10 @@
 
 Shingles are ordered from rare to common. Similar sets share some of their rarest
 shingles, so documents meet only at those. Among the documents that meet, each is a point:
-its shingles are hashed into ``GROUPS`` groups and counted. Two sets share at most the sum of
-the smaller count of each group, and an R-tree over the points bounds that sum for
-whole boxes of documents at once. Pairs that stay within reach are checked on the texts.
+those of its rare shingles that others have too are hashed into ``GROUPS`` groups and counted.
+Two sets share at most the sum of the smaller count of each group, and an R-tree over the points
+bounds that sum for whole boxes of documents at once. Pairs that stay within reach are checked on
+the texts.
 
 Documents already known to belong together are not compared again, so a large group of
 copies costs one check per copy and not one per pair.
@@ -16,8 +17,9 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.links import components, similar
@@ -56,7 +58,7 @@ def set_code(shingles: np.ndarray) -> int:
 
 
 def shingle_profiles(docs: DataFrame) -> DataFrame:
-    """Per row ``n`` (shingles), ``code`` (a hash of the set) and ``counts``; and per task a tally.
+    """Per row ``n`` (shingles) and ``code`` (a hash of the set); and per task a tally.
 
     The tally counts shingles by hash modulo ``TALLY_SIZE``. It comes in a row of its own, the
     only kind with a ``tally``.
@@ -69,10 +71,9 @@ def shingle_profiles(docs: DataFrame) -> DataFrame:
                 sets = shingle_sets(run["text"])
                 every = np.concatenate(sets)
                 tally += np.bincount((every % np.uint64(TALLY_SIZE)).astype(np.int64), minlength=TALLY_SIZE)
-                counts = [np.bincount(((s >> np.uint64(40)) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
                 columns = [
                     run["doc_id"], run["text_code"], pa.array([len(s) for s in sets]), pa.array(map(set_code, sets)),
-                    pa.array(counts, pa.list_(pa.int32())), pa.nulls(len(run), pa.binary()),
+                    pa.nulls(len(run), pa.binary()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
         if tally.any():
@@ -80,10 +81,9 @@ def shingle_profiles(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     schema = pa.schema([
-        ("doc_id", pa.int64()), ("text_code", pa.int64()), ("n", pa.int64()), ("code", pa.int64()),
-        ("counts", pa.list_(pa.int32())), ("tally", pa.binary()),
+        ("doc_id", pa.int64()), ("text_code", pa.int64()), ("n", pa.int64()), ("code", pa.int64()), ("tally", pa.binary()),
     ])
-    return docs.mapInArrow(profiled, "doc_id long, text_code long, n long, code long, counts array<int>, tally binary")
+    return docs.mapInArrow(profiled, "doc_id long, text_code long, n long, code long, tally binary")
 
 
 def summed_tally(profiles: DataFrame) -> np.ndarray:
@@ -129,21 +129,47 @@ def leading_shingles(docs: DataFrame, tally: np.ndarray, percent: int) -> DataFr
     return docs.mapInArrow(found, "shingle long, code long, n long")
 
 
+def group_of(shingle: Column) -> Column:
+    """The coordinate of a point that counts this shingle."""
+    return F.pmod(F.shiftrightunsigned(shingle, 40), F.lit(GROUPS)).cast("int")
+
+
+def group_counts(groups: str) -> Column:
+    """How often each of the ``GROUPS`` groups occurs in the lists of a column."""
+
+    @F.pandas_udf("array<int>")
+    def count(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda found: np.bincount(found, minlength=GROUPS))
+
+    return count(groups)
+
+
+def shared_points(shared: DataFrame, percent: int) -> DataFrame:
+    """``code, n, typical, counts`` for every set that shares enough leading shingles to be similar to any other.
+
+    ``counts`` is the point of the set, made of its leading shingles that others lead with too;
+    ``typical`` is the part of its shingles that these make up.
+    """
+    found = shared.groupBy("code").agg(F.min("n").alias("n"), F.collect_list(group_of(F.col("shingle"))).alias("groups"))
+    found = found.where(F.size("groups") >= F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)))
+    return found.select("code", "n", (F.size("groups") / F.col("n")).alias("typical"), group_counts("groups").alias("counts"))
+
+
 class CountTree:
     """An R-tree over points (cell, counts), packed in the order of cell and size."""
 
     def __init__(self, cell: np.ndarray, n: np.ndarray, counts: np.ndarray, label: np.ndarray) -> None:
-        self.levels = [(cell, cell, n, counts, label, label)]
+        self.levels = [(cell, cell, n, n, counts, label, label)]
         while len(self.levels[-1][0]) > 1:
-            low, high, size, top, first, last = self.levels[-1]
+            low, high, least, most, top, first, last = self.levels[-1]
             at = np.arange(0, len(low), BOX)
             self.levels.append((
-                low[at], np.maximum.reduceat(high, at), np.minimum.reduceat(size, at),
+                low[at], np.maximum.reduceat(high, at), np.minimum.reduceat(least, at), np.maximum.reduceat(most, at),
                 np.maximum.reduceat(top, at), np.minimum.reduceat(first, at), np.maximum.reduceat(last, at),
             ))
 
     def pairs(self, percent: int, at_once: int = 50_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs in one cell with different labels that may be similar, by the count bound."""
+        """Pairs in one cell with different labels that may be similar, by their sizes and the count bound."""
         todo = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while todo:
             level, i, j = todo.pop()
@@ -151,12 +177,14 @@ class CountTree:
                 half = len(i) // 2
                 todo += [(level, i[:half], j[:half]), (level, i[half:], j[half:])]
                 continue
-            low, high, size, top, first, last = self.levels[level]
+            low, high, least, most, top, first, last = self.levels[level]
             keep = (low[i] <= high[j]) & (low[j] <= high[i])
             keep &= ~((first[i] == last[i]) & (first[j] == last[j]) & (first[i] == first[j]))
+            keep &= 100 * np.minimum(most[i], most[j]) >= percent * np.maximum(least[i], least[j])
             i, j = i[keep], j[keep]
+            overlap = -(-percent * (least[i] + least[j]) // (100 + percent))
             reach = np.minimum(top[i], top[j]).sum(axis=1)
-            keep = (100 + percent) * reach >= percent * (size[i] + size[j])
+            keep = reach >= overlap - np.maximum(unread(most[i], percent), unread(most[j], percent))
             i, j = i[keep], j[keep]
             if level == 0:
                 yield i[i < j], j[i < j]
@@ -170,9 +198,11 @@ class CountTree:
 
 
 def reachable_pairs(points: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: codes of sets that meet at a shingle and pass the count bound, once per shingle.
+    """``a, b``: codes of sets that meet at a shingle and pass the count bound.
 
-    ``least`` is the number of shingles at which they must meet to be similar.
+    Similar sets meet at many shingles. They are written only where the groups before that of the
+    shingle can be without a common one: whatever these seem to share is then no more than the
+    bound exceeds the shingles that similar sets must share. That holds at the first common one.
 
     ``points`` is sorted by ``shingle, cell``. In a cell of two blocks (``mixed``) only the
     pairs between the blocks count, as each block has a cell of its own.
@@ -192,24 +222,28 @@ def reachable_pairs(points: DataFrame, percent: int) -> DataFrame:
             if end:
                 yield from search(rows.slice(0, end), np.cumsum(new)[:end])
 
-    def search(rows: pa.RecordBatch, group: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((rows["n"].to_numpy(), group))
+    def search(rows: pa.RecordBatch, cell: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort((rows["n"].to_numpy(), cell))
         rows = rows.take(pa.array(order))
-        code, block = rows["code"].to_numpy(), rows["block"].to_numpy()
+        code, block, group = (rows[c].to_numpy() for c in ("code", "block", "group"))
         mixed = rows["mixed"].to_numpy(zero_copy_only=False)
         counts = rows["counts"].flatten().to_numpy().reshape(-1, GROUPS)
         n = rows["n"].to_numpy()
-        tree = CountTree(group[order], n, counts, rows["label"].to_numpy())
+        tree = CountTree(cell[order], n, counts, rows["label"].to_numpy())
         for i, j in tree.pairs(percent):
             own = ~mixed[i] | (block[i] != block[j])
             i, j = i[own], j[own]
-            columns = [np.minimum(code[i], code[j]), np.maximum(code[i], code[j]), needed(n[i], n[j], percent)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "least"])
+            reach = np.cumsum(np.minimum(counts[i], counts[j]), axis=1)
+            before = np.where(group[i] > 0, reach[np.arange(len(i)), group[i] - 1], 0)
+            first = before <= reach[:, -1] - needed(n[i], n[j], percent)
+            i, j = i[first], j[first]
+            columns = [np.minimum(code[i], code[j]), np.maximum(code[i], code[j])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b"])
 
-    return points.mapInArrow(found, "a long, b long, least long")
+    return points.mapInArrow(found, "a long, b long")
 
 
-def meeting_points(shared: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+def meeting_points(shared: DataFrame, points: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of ``shared`` at shingles where different groups meet, dealt into cells of bounded size."""
     at_shingle = Window.partitionBy("shingle")
     labelled = shared.join(labels.withColumnRenamed("node", "code"), "code", "left").select(
@@ -227,7 +261,7 @@ def meeting_points(shared: DataFrame, sets: DataFrame, labels: DataFrame) -> Dat
         "shingle", "code", "label", "block", (F.col("block") != F.col("other")).alias("mixed"),
         (F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")).alias("cell"),
     )
-    cells = cells.join(sets.select("code", "n", "counts"), "code")
+    cells = cells.withColumn("group", group_of(F.col("shingle"))).join(points.select("code", "n", "counts"), "code")
     return cells.repartition("shingle", "cell").sortWithinPartitions("shingle", "cell")
 
 
@@ -266,15 +300,15 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared = stage_table(shared.where("low < high").dropDuplicates(["shingle", "code"]), "shared-shingles")
 
     # The most typical set at a shingle, the one most of whose shingles are shared, leads the rest.
-    typical = shared.groupBy("code").agg((F.count("*") / F.min("n")).alias("typical"))
+    points = stage_table(shared_points(shared, percent), "shared-points")
+    shared = stage_table(shared.join(points.select("code", "typical"), "code"), "comparable-shingles")
     leader = F.max(F.struct("typical", "code")).over(at_shingle)
-    led = shared.join(typical, "code").select("code", "n", leader.getField("code").alias("leader")).where("code != leader")
+    led = shared.select("code", "n", leader.getField("code").alias("leader")).where("code != leader")
     copies = led.groupBy(F.col("code").alias("a"), F.col("leader").alias("b"))
     copies = copies.agg(F.count("*").alias("met"), F.min("n").alias("n")).where("8 * met >= n")
     links = confirmed(copies, sets, texts, percent)
 
-    pairs = reachable_pairs(meeting_points(shared, sets, components(links)), percent)
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("met"), F.min("least").alias("least")).where("met >= least")
+    pairs = reachable_pairs(meeting_points(shared, points, components(links)), percent).distinct()
     links = links.unionByName(confirmed(pairs, sets, texts, percent))
 
     groups = components(links).withColumnRenamed("node", "code")
