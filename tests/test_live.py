@@ -12,7 +12,7 @@ from test_feed import T0, _end, _start, records
 
 from tripflow.plans import feed_jobs
 from tripflow.sources import topic
-from tripflow.streaming import live_counts, live_departures, live_events
+from tripflow.streaming import live_counts, live_departures, live_destinations, live_events
 
 
 def _minutes(text):
@@ -25,7 +25,7 @@ def _departures(spark, src, root, partitions=2):
     return {(r.family, r.PULocationID, r.session_start): (r.session_end, r.value) for r in rows}
 
 
-@pytest.mark.parametrize("name", ["live_departures_job", "live_distinct_events", "live_finished_trips", "live_destination_lookup"])
+@pytest.mark.parametrize("name", ["live_departures_job", "live_distinct_events", "live_finished_trips", "live_destination_lookup", "destination_lookup_job"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, data_dir, name, folder):
     table_dir = os.path.join(data_dir, folder)
@@ -98,6 +98,25 @@ def test_trips_pair_in_either_order_and_once_across_a_restart(spark, tmp_path):
     ]
 
 
+def test_a_late_trip_corrects_earlier_destinations(spark, tmp_path):
+    src, root = str(tmp_path / "records"), str(tmp_path / "root")
+    steps = [
+        [(0, 0, 0, _start(1, 0, 5)), (0, 1, 1, _end(1, 20, 8)), (0, 2, 2, _start(2, 0, 5)), (0, 3, 3, _end(2, 40, 7))],
+        [(1, 0, 4, _end(3, 10, 7)), (1, 1, 5, _start(3, 5, 5)), (1, 2, 6, _end(1, 20, 8))],
+    ]
+    seen = []
+    for number, step in enumerate(steps):
+        records(spark, step).coalesce(1).write.parquet(f"{src}/batch={number}")
+        stream = topic.record_files_stream(spark, src, file_glob="*.parquet")
+        seen.append(normalized(live_destinations.run_until_caught_up(stream, root).collect()))
+    assert seen[0] == [(5, _minutes("10:20"), 8, 1), (5, _minutes("10:40"), 7, 1)]      # a tie goes to the lower zone
+    assert seen[1] == [(5, _minutes("10:10"), 7, 1)]
+    found = live_destinations.look_up(spark, root, 5, _minutes("10:15")).collect()
+    assert normalized(found) == seen[1]
+    assert live_destinations.look_up(spark, root, 5, _minutes("10:05")).collect() == []
+    assert live_destinations.look_up(spark, root, 999).collect() == []
+
+
 def test_live_counters_run_without_python_workers(spark, tmp_path):
     trips = live_counts.trips_table(spark, str(tmp_path))
     plan = live_counts.counter_changes(live_counts._merge_trips(trips.read(), trips.read()), 0)._jdf.queryExecution().toString()

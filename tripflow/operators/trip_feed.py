@@ -156,6 +156,34 @@ def route_counts(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def destination_history(arrivals: DataFrame) -> DataFrame:
+    """When the most popular destination of each pickup zone changed, and to which zone.
+
+    ``arrivals`` has ``PULocationID, DOLocationID, end_time, trips``: how many trips between two
+    zones ended at a moment, in any number of rows. Returns ``PULocationID, valid_from,
+    DOLocationID, trips``, where ``trips`` went to the new destination by then. Ties go to the
+    lowest zone.
+
+    Totals only grow, so the leader is the largest total so far. Leaders are followed within an
+    hour of a zone, starting from the leader of the hours before; no task needs a whole zone.
+    """
+    moments = arrivals.where(F.col("end_time").isNotNull()).groupBy("PULocationID", "DOLocationID", "end_time").agg(F.sum("trips").alias("trips"))
+    totals = ordered_scan(moments, ["PULocationID", "DOLocationID"], [F.col("end_time")], "trips", "total")
+    top = F.max(F.struct(F.col("total").cast("bigint").alias("trips"), (-F.col("DOLocationID")).alias("neg_do"))).alias("top")
+    tops = totals.groupBy("PULocationID", F.date_trunc("hour", "end_time").cast("timestamp_ntz").alias("hour"), "end_time").agg(top)
+    hours = tops.groupBy(F.col("PULocationID").alias("zone"), F.col("hour").alias("of_hour")).agg(F.max("top").alias("top"))
+    earlier = Window.partitionBy("zone").orderBy("of_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("zone", "of_hour", F.max("top").over(earlier).alias("before"))
+    led = tops.join(hours, F.col("PULocationID").eqNullSafe(F.col("zone")) & (F.col("hour") == F.col("of_hour")))
+    within = Window.partitionBy("PULocationID", "hour").orderBy("end_time")
+    led = led.withColumn("leader", F.greatest("before", F.max("top").over(within)))
+    led = led.withColumn("previous", F.coalesce(F.lag("leader").over(within), "before"))
+    changed = led.where(F.col("previous").isNull() | ~F.col("previous.neg_do").eqNullSafe(F.col("leader.neg_do")))
+    return changed.select(
+        "PULocationID", F.col("end_time").alias("valid_from"), (-F.col("leader.neg_do")).cast("int").alias("DOLocationID"), F.col("leader.trips").alias("trips")
+    )
+
+
 def start_bursts(deduped: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Starts reduced to ``PULocationID, first_start, last_start, starts`` per zone and gap-wide time bucket.
 

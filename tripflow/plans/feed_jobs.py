@@ -17,7 +17,7 @@ from tripflow.operators import trip_feed
 from tripflow.session import run_id, work_root
 from tripflow.sources import store, topic
 from tripflow.sources.tables import read_table, stream_path
-from tripflow.streaming import live_counts, live_departures, live_events
+from tripflow.streaming import live_counts, live_departures, live_destinations, live_events
 
 LOOKUP_ORIGIN = 161
 
@@ -140,6 +140,12 @@ def live_departures_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return live_departures.run_until_caught_up(source, f"{work_root(spark)}/streams/departures-{run_id()}", partitions)
 
 
+def destination_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Read the topic as a stream; return every change of a zone's most popular destination."""
+    source = topic.record_files_stream(spark, stream_path(base_dir, "trip_messages"))
+    return live_destinations.run_until_caught_up(source, f"{work_root(spark)}/streams/destinations-{run_id()}")
+
+
 def live_distinct_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop redelivered copies while the topic is read as a stream; return the log of events."""
     return _logged(spark, base_dir, "distinct-events", live_events.distinct_events, live_events.DISTINCT_SCHEMA)
@@ -315,6 +321,20 @@ SELECT 'route', PULocationID, DOLocationID, trips FROM routes"""
 LIVE_DISTINCT_EVENTS_SQL, LIVE_FINISHED_TRIPS_SQL = STREAM_DEDUP_SQL, STREAM_PAIR_TRIPS_SQL
 LIVE_DESTINATION_LOOKUP_SQL = POPULAR_DESTINATION_FOR_ORIGIN_SQL
 
+# The leader at a moment has the largest total so far; zones are below 1000, so one number holds both.
+DESTINATION_LOOKUP_JOB_SQL = f"""WITH {_DECODED_SQL},
+arrivals AS (SELECT PULocationID, DOLocationID, end_time, count(*) AS n FROM pairs GROUP BY ALL),
+totals AS (SELECT *, sum(n) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY end_time) AS total FROM arrivals),
+leaders AS (
+  SELECT DISTINCT PULocationID, end_time,
+         max(total * 1000 - DOLocationID) OVER (PARTITION BY PULocationID ORDER BY end_time) AS top
+  FROM totals
+),
+named AS (SELECT PULocationID, end_time, CAST(ceil(top / 1000) AS BIGINT) AS trips,
+                 CAST(ceil(top / 1000) * 1000 - top AS INTEGER) AS DOLocationID FROM leaders),
+marked AS (SELECT *, lag(DOLocationID) OVER (PARTITION BY PULocationID ORDER BY end_time) AS previous FROM named)
+SELECT PULocationID, end_time AS valid_from, DOLocationID, trips FROM marked WHERE previous IS DISTINCT FROM DOLocationID"""
+
 LIVE_DEPARTURES_JOB_SQL = f"""WITH sessions AS ({STREAM_LOCATION_SESSIONS_SQL}),
 late AS ({STREAM_LATE_EVENT_REPORT_SQL})
 SELECT 'total_started' AS family, CAST(NULL AS INTEGER) AS PULocationID, CAST(NULL AS TIMESTAMP) AS session_start,
