@@ -296,8 +296,16 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     leading = leading_shingles(texts.select("text"), summed_tally(profiles), percent)
     at_shingle = Window.partitionBy("shingle")
-    shared = leading.select("*", F.min("code").over(at_shingle).alias("low"), F.max("code").over(at_shingle).alias("high"))
-    shared = stage_table(shared.where("low < high").dropDuplicates(["shingle", "code"]), "shared-shingles")
+    by_size = at_shingle.orderBy("n", "code")
+    every = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = leading.select(
+        "*", F.min("code").over(every).alias("low"), F.max("code").over(every).alias("high"),
+        F.lag("n").over(by_size).alias("smaller"), F.lead("n").over(by_size).alias("larger"),
+    )
+    # Sets can only be similar to those of about their size; if there are any, the next in size is one.
+    sized = (100 * F.col("smaller") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("larger"))
+    shared = shared.where(F.col("low") < F.col("high")).where(sized).select("shingle", "code", "n")
+    shared = stage_table(shared.dropDuplicates(["shingle", "code"]), "shared-shingles")
 
     # The most typical set at a shingle, the one most of whose shingles are shared, leads the rest.
     points = stage_table(shared_points(shared, percent), "shared-points")
