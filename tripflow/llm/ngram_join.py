@@ -265,16 +265,77 @@ def meeting_points(shared: DataFrame, points: DataFrame, labels: DataFrame) -> D
     return cells.repartition("shingle", "cell").sortWithinPartitions("shingle", "cell")
 
 
+def set_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit per shingle, by its hash, in a power of two of bytes that is at least their number."""
+    size = 1 << max(4, (len(shingles) - 1).bit_length())
+    bits = np.zeros(8 * size, bool)
+    bits[(shingles % np.uint64(8 * size)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def most_shared(a: np.ndarray, b: np.ndarray, n: int, m: int) -> int:
+    """An upper bound of what sets of ``n`` and ``m`` shingles share, by their sketches.
+
+    Every bit that only one of them has stands for a shingle at least that the other lacks.
+    """
+    size = min(len(a), len(b))
+    a, b = (np.bitwise_or.reduce(x.reshape(-1, size), axis=0) for x in (a, b))
+    return min(n - int(np.bitwise_count(a & ~b).sum()), m - int(np.bitwise_count(b & ~a).sum()))
+
+
+def sketched(text: str) -> Column:
+    """The set sketch of a text column."""
+
+    @F.pandas_udf("binary")
+    def sketch(texts: pd.Series) -> pd.Series:
+        found = []
+        for at in range(0, len(texts), 64):
+            found += [set_sketch(s).tobytes() for s in shingle_sets(pa.array(texts[at : at + 64], pa.string()))]
+        return pd.Series(found, dtype=object)
+
+    return sketch(text)
+
+
+def within_reach(percent: int) -> Column:
+    """Whether the sketches of ``a`` and ``b`` leave room for a similarity of ``percent``."""
+
+    @F.pandas_udf("boolean")
+    def check(sketch_a: pd.Series, sketch_b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+        rows = zip(sketch_a, sketch_b, n_a, n_b, strict=True)
+        found = [
+            (100 + percent) * most_shared(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8), n, m) >= percent * (n + m)
+            for a, b, n, m in rows
+        ]
+        return pd.Series(found, dtype=bool)
+
+    return check("sketch_a", "sketch_b", "n_a", "n_b")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("code")).union(pairs.select("b")).distinct()
+
+
+def _with_ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the other columns of ``sets`` for both of their codes."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("code").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in sets.columns if c != "code")), side)
+    return pairs
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of set codes whose texts are similar indeed."""
+    """The pairs ``a, b`` of set codes whose texts are similar indeed.
+
+    Sketches, a fraction of the texts' size, rule out most others before any text is moved.
+    """
     pairs = stage_table(pairs.select("a", "b"), "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("code")).union(pairs.select("b")).distinct()
-    wanted = stage_table(wanted.join(sets, "code").select("code", "text_code"), "wanted-texts")
+    wanted = stage_table(_ends(pairs).join(sets, "code").select("code", "text_code", "n"), "wanted-texts")
     chosen = texts.where(maybe_in(wanted, "text_code")).join(wanted, "text_code")
-    chosen = stage_table(chosen.select("code", "text").dropDuplicates(["code"]), "candidate-texts")
-    for side in ("a", "b"):
-        pairs = pairs.join(chosen.select(F.col("code").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return stage_table(pairs.where(similar("text_a", "text_b", percent)).select("a", "b"), "confirmed-pairs")
+    chosen = chosen.select("code", "n", "text").dropDuplicates(["code"]).withColumn("sketch", sketched("text"))
+    chosen = stage_table(chosen, "candidate-texts")
+    near = _with_ends(pairs, chosen.select("code", "n", "sketch")).where(within_reach(percent)).select("a", "b")
+    near = stage_table(near, "near-pairs")
+    left = chosen.select("code", "text").join(_ends(near), "code", "left_semi")
+    return stage_table(_with_ends(near, left).where(similar("text_a", "text_b", percent)).select("a", "b"), "confirmed-pairs")
 
 
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
