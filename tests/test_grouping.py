@@ -151,3 +151,13 @@ def test_stream_survives_restart(spark, small_dir, tmp_path):
     final = ledger_jobs.ledger_sums_stream(spark, str(source / "*"), checkpoint, out, file_glob="*.parquet")
     expected = grouping.group_aggregate(key_value_pairs(lines), "sum")
     assert sorted(final.collect()) == sorted(expected.collect())
+
+
+def test_waiting_ledger_files_are_summed_and_published_together(spark, tmp_path):
+    for i in range(5):
+        rows = [("f.csv", f"{i},{i},{key}") for key in (7, 8 + i)]
+        spark.createDataFrame(rows, "src_file string, line string").write.parquet(str(tmp_path / f"ledger/file{i}"))
+    source, checkpoint, out = (str(tmp_path / name) for name in ("ledger/*", "ckpt", "out"))
+    final = ledger_jobs.ledger_sums_stream(spark, source, checkpoint, out, file_glob="*.parquet")
+    assert sorted(map(tuple, final.collect())) == [(7, 10), *((8 + i, i) for i in range(5))]
+    assert len(store.committed_runs(spark, out)) == 1

@@ -124,19 +124,19 @@ def group_merge_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------- streaming
 
 def ledger_sums_stream(spark: SparkSession, source_dir: str, checkpoint: str, out_root: str,
-                       file_glob: str = "*", max_files_per_trigger: int = 1) -> DataFrame:
+                       file_glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ledger-sum stream over the Parquet ledger files of ``source_dir``
     (those matching ``file_glob``) until it has caught up.
 
+    Each micro-batch publishes the whole result, so a batch takes all files that wait, unless
+    ``max_files_per_trigger`` sets a limit. Otherwise the work would grow with files times keys.
     Returns the current published result. Calling it again with the same
     checkpoint resumes where the previous run stopped and reads only new files.
     """
-    lines = (
-        spark.readStream.schema(LEDGER_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(LEDGER_SCHEMA).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.parquet(source_dir)
     query = start_ledger_sums(lines, checkpoint, out_root, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
