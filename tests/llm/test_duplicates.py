@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from tripflow.llm import ngram_join
+from tripflow.llm import ngram_join, paragraph_dedup
 from tripflow.llm.line_dedup import drop_repeated_lines
 from tripflow.llm.ngram_join import similar_groups
 from tripflow.llm.paragraph_dedup import shared_passages
@@ -107,6 +108,37 @@ def test_near_copies_meet_where_other_texts_came_first(spark):
     assert got == {i * 8 + k: i * 8 + 6 for i in range(12) for k in (6, 7)}
 
 
+def _similar(a, b):
+    return 100 * len(a & b) >= 75 * len(a | b)
+
+
+def test_passages_unlike_the_first_find_all_that_they_are_like():
+    rng = random.Random(8)
+    length, texts = 50, []
+    for _ in range(6):
+        words = _made_up(rng, length)
+        for _ in range(25):
+            words = list(words)
+            words[rng.randrange(length)] = f"new{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(length - 4)} for t in texts]
+    around = paragraph_dedup.Surroundings(pa.array(texts), np.zeros(len(texts), np.int64), length, 75)
+    one = np.zeros(len(texts), np.uint64)
+    later, earlier = paragraph_dedup.near_pairs(around, 0, one.astype(np.int64), one[None])
+    links = set(zip(later.tolist(), earlier.tolist(), strict=True))
+    alike = {(i, j) for i in range(len(texts)) for j in range(i) if _similar(sets[i], sets[j])}
+    assert links <= alike and {i for i, _ in links} == {i for i, _ in alike}
+
+    def groups(pairs):
+        group = list(range(len(texts)))
+        for i, j in pairs:
+            group = [group[j] if g == group[i] else g for g in group]
+        return {frozenset(i for i, g in enumerate(group) if g == h) for h in group}
+
+    assert groups(links) == groups(alike)
+
+
 def test_empty_tables(no_docs):
     for job in (similar_groups, remove_repeats, drop_repeated_lines, shared_passages):
         assert job(no_docs).collect() == []
