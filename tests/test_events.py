@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from oracle import assert_matches_sql
@@ -13,6 +14,7 @@ from trips_fixture import trips_frame
 
 from tripflow.operators import events
 from tripflow.plans import event_jobs
+from tripflow.session import work_root
 from tripflow.sources import store, topic
 
 
@@ -97,6 +99,15 @@ def test_publish_sends_each_event_once(spark, tmp_path):
         assert part.offsets == list(range(len(part.offsets)))
 
 
+def test_publishing_keeps_no_checkpoint_of_the_messages(spark, tmp_path):
+    work_root(spark)
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(kept.rglob("*"))
+    msgs = events.event_messages(events.build_events(trips_frame(spark)))
+    assert topic.publish_messages(msgs, "trip_feed", topic_dir=str(tmp_path / "topic")).count() == 8
+    assert kept.exists() and set(kept.rglob("*")) == before
+
+
 @pytest.mark.parametrize("lost", ["publish", "record"])
 def test_a_crash_while_publishing_sends_nothing_twice(spark, tmp_path, monkeypatch, lost):
     msgs = events.event_messages(events.build_events(trips_frame(spark)))

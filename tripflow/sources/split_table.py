@@ -104,7 +104,8 @@ class SplitTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder; return the path of each part that has rows."""
         folder = f"data/{FOLDER}={self._number + 1}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn(PART, self.part).repartition(PART).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        dealt = rows.withColumn(PART, self.part).repartition(PART)
+        dealt.write.option("compression", "zstd").partitionBy(PART).parquet(f"{self.root}/{folder}")
         fs, path = self._path(folder)
         names = [status.getPath().getName() for status in fs.listStatus(path)]
         return {name.split("=")[1]: f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")}

@@ -8,11 +8,10 @@ or from a table or directory of captured records. Decoding is one built-in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.operators.ordered import ordered_scan
 from tripflow.schemas import DROPOFF, EVENT_JSON_SCHEMA, MESSAGE_SCHEMA, PICKUP
 from tripflow.sources import store
 from tripflow.sources.split_table import SplitTable
@@ -172,22 +171,31 @@ def _to_broker(outbox: DataFrame, topic: str, bootstrap_servers: str, resumed: b
 
 
 def _to_files(outbox: DataFrame, topic: str, topic_dir: str, partitions: int, record_dir: str, step: int) -> None:
-    """Write the outbox as one run of record files; a run with this number is written once."""
+    """Write the outbox as one run of record files; a run with this number is written once.
+
+    Each file of the outbox holds messages of one partition. So an offset is the place of a
+    message in its file plus the rows of the files before, and no message is moved or sorted.
+    """
     spark = outbox.sparkSession
     ends = SplitTable(spark, f"{record_dir}/ends", "partition INT, next BIGINT", ["partition"], parts=1)
-    if ends.step >= step:
+    if ends.step >= step or outbox.isEmpty():
         return
-    dealt = outbox.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")).withColumn("one", F.lit(1))
-    numbered = ordered_scan(dealt, ["partition"], [F.col("trip_id"), F.col("event_type")], "one", "place", inclusive=False)
-    records = numbered.join(ends.read(), "partition", "left").select(
+    partition = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition")
+    placed = outbox.select("key", "value", partition, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    files = placed.groupBy("partition", "file").agg((F.max("place") + 1).alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("partition").orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    files = files.withColumn("before", F.coalesce(before, F.lit(0))).join(ends.read(), "partition", "left")
+    files = files.select("partition", "file", (F.col("before") + F.coalesce("next", F.lit(0))).alias("first"))
+    records = placed.join(F.broadcast(files), ["partition", "file"]).select(
         F.lit(topic).alias("topic"),
         "partition",
-        (F.col("place") + F.coalesce("next", F.lit(0))).alias("offset"),
+        (F.col("first") + F.col("place")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.encode("key", "UTF-8").alias("key"),
         F.encode("value", "UTF-8").alias("value"),
     )
-    sent = spark.read.schema(MESSAGE_SCHEMA).parquet(store.publish(records, topic_dir, name=f"{step:012d}"))
+    path = store.publish(records, topic_dir, options={"compression": "zstd"}, name=f"{step:012d}")
+    sent = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     reached = sent.select("partition", (F.col("offset") + 1).alias("next")).unionByName(ends.read())
     ends.replace(step, reached.groupBy("partition").agg(F.max("next").alias("next")))
 
@@ -221,7 +229,7 @@ def publish_messages(
     spark = messages.sparkSession
     sent = SplitTable(spark, f"{record_dir}/keys", "key STRING, event_type STRING", ["key"], parts=64)
     columns = "trip_id BIGINT, event_type STRING, key STRING, value STRING"
-    outbox = SplitTable(spark, f"{record_dir}/outbox", f"{columns}, claimed_at TIMESTAMP", ["key"])
+    outbox = SplitTable(spark, f"{record_dir}/outbox", f"{columns}, claimed_at TIMESTAMP", ["key"], parts=8 * partitions)
 
     def send(resumed: bool) -> None:
         if bootstrap_servers is not None:
@@ -233,7 +241,8 @@ def publish_messages(
     if outbox.step > sent.step:
         send(resumed=True)
     known = sent.read(sent.touched(messages))
-    fresh = messages.join(known, ["key", "event_type"], "left_anti").select("trip_id", "event_type", "key", "value")
+    fresh = messages if known.isEmpty() else messages.join(known, ["key", "event_type"], "left_anti")
+    fresh = fresh.select("trip_id", "event_type", "key", "value")
     outbox.replace(sent.step + 1, fresh.withColumn("claimed_at", F.current_timestamp()))
     fresh = outbox.read().drop("claimed_at")
     if fresh.isEmpty():
