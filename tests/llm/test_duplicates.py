@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -139,6 +140,29 @@ def test_passages_unlike_the_first_find_all_that_they_are_like():
     assert groups(links) == groups(alike)
 
 
+def test_passages_are_hashed_in_little_memory():
+    texts = pa.array([" ".join(_made_up(random.Random(i), 90)) for i in range(8_000)])
+    tracemalloc.start()
+    around = paragraph_dedup.Surroundings(texts, np.full(len(texts), 45), 50, 75)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < around.codes.nbytes + 16 * texts.nbytes
+
+
+def test_spans_are_merged_row_by_row_in_little_memory():
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    many = [{"start": 7 * i % 50_000, "end": 7 * i % 50_000 + 1} for i in range(50_000)]
+    spans = [[], [{"start": 8, "end": 9}, {"start": 0, "end": 5}, {"start": 5, "end": 7}, {"start": 1, "end": 2}], many, []]
+    ids = pa.array(range(4))
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(spans, kind)], names=["doc_id", "component_id", "spans"])
+    tracemalloc.start()
+    got = [r for found in paragraph_dedup.merged_spans(iter([batch, batch.slice(3)])) for r in found["repeated"].to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got == [[], [{"start": 0, "end": 7}, {"start": 8, "end": 9}], [{"start": 0, "end": 50_000}], [], []]
+    assert peak < 100 * len(many)
+
+
 def test_empty_tables(no_docs):
     for job in (similar_groups, remove_repeats, drop_repeated_lines, shared_passages):
         assert job(no_docs).collect() == []
