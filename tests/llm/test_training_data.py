@@ -96,3 +96,9 @@ def test_quality_on_held_out_labels(spark, data_dir, docs):
     held_out = scores.join(labels.where("doc_id % 3 = 1"), "doc_id").collect()
     assert sum(r.predicted == r.label for r in held_out) >= 0.97 * len(held_out)
     assert {r.score for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_quality_needs_one_python_worker_per_task(docs, capsys):
+    score_quality(docs, docs.selectExpr("doc_id", "doc_id % 2 AS label")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
